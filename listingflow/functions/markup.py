@@ -14,12 +14,17 @@ Text-node boundaries are preserved: every comment becomes an empty comment, so
 from __future__ import annotations
 
 import re
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Elements that never have content.
 VOID = frozenset(
     "area base basefont bgsound br col embed frame hr img input keygen link meta "

@@ -14,6 +14,12 @@ from listingflow.functions.urls import host_allowed, url_host
 from listingflow.schema import FIELDS, TYPED_NAMES
 
 
+def _in_order(df: DataFrame, keys, picked) -> list[str]:
+    """Output columns in the input's column order."""
+    wanted = set(keys) | set(picked)
+    return [c for c in df.columns if c in wanted]
+
+
 def first_per_key(df: DataFrame, key: str | Sequence[str], order: str | Sequence[str],
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Keep, per ``key``, the row that is smallest by ``order``.
@@ -28,7 +34,8 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: str | Sequence
     rest = [c for c in (columns or df.columns) if c not in keys and c not in orders]
     packed = F.struct(*[F.col(c).alias(c) for c in orders + rest])
     out = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return out.select(*keys, *[F.col("_first")[c].alias(c) for c in orders + rest])
+    picked = {c: F.col("_first")[c].alias(c) for c in orders + rest}
+    return out.select(*[F.col(c) if c in keys else picked[c] for c in _in_order(df, keys, picked)])
 
 
 def last_per_key(df: DataFrame, key: str | Sequence[str], order: str | Sequence[str],
@@ -39,7 +46,8 @@ def last_per_key(df: DataFrame, key: str | Sequence[str], order: str | Sequence[
     rest = [c for c in (columns or df.columns) if c not in keys and c not in orders]
     packed = F.struct(*[F.col(c).alias(c) for c in orders + rest])
     out = df.groupBy(*keys).agg(F.max(packed).alias("_last"))
-    return out.select(*keys, *[F.col("_last")[c].alias(c) for c in orders + rest])
+    picked = {c: F.col("_last")[c].alias(c) for c in orders + rest}
+    return out.select(*[F.col(c) if c in keys else picked[c] for c in _in_order(df, keys, picked)])
 
 
 def dedupe_listings(df: DataFrame, key: str = "Link", order: str = "line_id") -> DataFrame:

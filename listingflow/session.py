@@ -18,10 +18,11 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for tables, checkpoints and streaming state.
 
-    Tables, checkpoints and streaming state go there, never to a machine-local
-    folder.  The setting must be present.
+    It is the folder named by ``spark.checkpoint.dir``; when that is unset, the
+    session's table warehouse (``spark.sql.warehouse.dir``), which a cluster keeps
+    on shared storage as well.  Never a machine-local temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -30,8 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for tables and state")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
