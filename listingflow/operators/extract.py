@@ -20,7 +20,10 @@ from listingflow.schema import (
 )
 
 _XML = "_xml"
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def select_html(pages: DataFrame, first: Mapping[str, str] | None = None,
     for name, path in (first or {}).items():
         cols[name] = F.get(F.xpath(F.col(_XML), F.lit(path)), 0)
     for name, path in (every or {}).items():
-        cols[name] = F.coalesce(F.xpath(F.col(_XML), F.lit(path)), _EMPTY)
+        cols[name] = F.coalesce(F.xpath(F.col(_XML), F.lit(path)), _empty())
     return df.withColumns(cols).drop(_XML)
 
 
