@@ -242,3 +242,48 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("n_detail_ok", F.lit(0)).alias("n_detail_ok"),
                       "first_fetch", "last_fetch")
 
+
+
+# DuckDB statements of the crawl statistics above, over the raw tables.
+_DISTINCT_PAGES = "(SELECT DISTINCT ON (page_id) * FROM car_pages)"
+
+RUN_SUMMARY_SQL = f"""
+SELECT r.run_id, r.start_url, r.finish_reason,
+  (epoch_us(r.stopped_at) - epoch_us(r.started_at)) / 1e6 AS duration_s,
+  count(DISTINCT p.page_id) AS n_responses,
+  count(DISTINCT CASE WHEN p.kind = 'detail' AND p.status = 200 THEN p.url END) AS n_detail_ok,
+  min(p.fetched_at) AS first_fetch, max(p.fetched_at) AS last_fetch
+FROM crawl_runs r LEFT JOIN car_pages p USING (run_id)
+GROUP BY ALL"""
+
+FETCH_STATUS_BY_RUN_SQL = """
+SELECT p.run_id, r.start_url, r.finish_reason, p.kind, p.status,
+  count(DISTINCT p.page_id) AS n_responses, count(DISTINCT p.url) AS n_urls
+FROM car_pages p JOIN crawl_runs r USING (run_id)
+GROUP BY ALL"""
+
+PAGES_PER_DAY_SQL = f"""
+SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, kind, count(*) AS n_responses,
+  count(*) FILTER (WHERE status = 200) AS n_ok, CAST(sum(coalesce(length(html), 0)) AS BIGINT)
+  AS html_chars
+FROM {_DISTINCT_PAGES} GROUP BY ALL"""
+
+LATE_PAGE_ARRIVALS_SQL = f"""
+SELECT page_id, run_id, url, epoch_us(ahead) - epoch_us(fetched_at) AS lag_us
+FROM (SELECT *, max(fetched_at) OVER (PARTITION BY run_id ORDER BY page_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead
+      FROM {_DISTINCT_PAGES})
+WHERE fetched_at < ahead"""
+
+RESTART_OVERLAP_SQL = """
+WITH u AS (SELECT DISTINCT run_id, url FROM car_pages WHERE kind = 'detail' AND status = 200),
+r AS (SELECT run_id, resumed_from, started_at FROM crawl_runs WHERE resumed_from IS NOT NULL)
+SELECT r.run_id, r.resumed_from,
+  (SELECT count(*) FROM u a WHERE a.run_id = r.run_id
+     AND a.url IN (SELECT url FROM u b WHERE b.run_id = r.resumed_from)) AS n_both,
+  (SELECT count(*) FROM u a WHERE a.run_id = r.run_id
+     AND a.url NOT IN (SELECT url FROM u b WHERE b.run_id = r.resumed_from)) AS n_only_new,
+  (SELECT count(*) FROM u b WHERE b.run_id = r.resumed_from
+     AND b.url NOT IN (SELECT url FROM u a WHERE a.run_id = r.run_id)) AS n_only_old,
+  (epoch_us(r.started_at) - epoch_us(o.stopped_at)) / 1e6 AS gap_s
+FROM r JOIN crawl_runs o ON o.run_id = r.resumed_from"""
