@@ -59,12 +59,20 @@ _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.\-]*\Z")
 _ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff\ud800-\udfff]")
 
 
+_TEXT_SPECIAL = re.compile("[&<>\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff\ud800-\udfff]")
+_ATTR_SPECIAL = re.compile("[&<\"\t\n\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff\ud800-\udfff]")
+
+
 def _text(s: str) -> str:
+    if not _TEXT_SPECIAL.search(s):
+        return s
     s = _ILLEGAL.sub("", s)
     return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
 
 
 def _attr(s: str) -> str:
+    if not _ATTR_SPECIAL.search(s):
+        return s
     s = _ILLEGAL.sub("", s)
     return (s.replace("&", "&amp;").replace("<", "&lt;").replace('"', "&quot;")
             .replace("\t", "&#9;").replace("\n", "&#10;"))
@@ -91,6 +99,8 @@ class _Repair(HTMLParser):
 
     # -- helpers -----------------------------------------------------------
     def _attrs(self, attrs) -> str:
+        if not attrs:
+            return ""
         parts, names = [], set()
         for name, value in attrs:
             if not _NAME.match(name) or name == "xmlns" or name in names:

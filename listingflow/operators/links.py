@@ -71,6 +71,16 @@ def next_page(pages: DataFrame, base=ORIGIN, xpath: str = NEXT,
     return out.dropDuplicates(["page_id"])
 
 
+def first_copies(pages: DataFrame) -> DataFrame:
+    """The rows of ``pages`` that are the lowest page_id of their URL.
+
+    The choice is made on (url, page_id) alone; the page rows are then picked by a
+    semi-join, so a job parses each URL's page once instead of every stored copy.
+    """
+    firsts = pages.groupBy("url").agg(F.min("page_id").alias("page_id")).select("page_id")
+    return pages.join(firsts, "page_id", "left_semi")
+
+
 def current_copies(pages: DataFrame) -> DataFrame:
     """(url, page_id, kind): per URL the parsable row with the lowest page_id."""
     ok = ok_pages(pages).select("url", "page_id", "kind")

@@ -135,9 +135,9 @@ def crawl_records(pages: DataFrame, runs: DataFrame, base: str = ORIGIN) -> Data
     """The records a crawl from the start URLs would emit: one per reached detail URL."""
     reached = L.reachable_pages(pages, start_urls(runs), allowed_domains(runs), base)
     detail = reached.filter(F.col("kind") == "detail").select("url")
-    cur = L.current_copies(pages).join(detail, "url", "left_semi").select("page_id")
-    recs = X.extract_listings(L.ok_pages(pages)).dropDuplicates(["page_id"])
-    return recs.join(cur, "page_id", "left_semi").select(*FIELDS)
+    ok = L.ok_pages(pages).join(detail, "url", "left_semi")
+    recs = X.extract_listings(L.first_copies(ok)).dropDuplicates(["page_id"])
+    return recs.select(*FIELDS)
 
 
 def crawl_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:

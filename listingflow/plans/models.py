@@ -32,14 +32,15 @@ def held_out(line_id="line_id", folds: int = 5):
 
 def price_pipeline() -> Pipeline:
     """Log-price regression on one-hot categories, year in use and log mileage."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
-           for c in CATEGORICAL]
+    idx = [StringIndexer(inputCols=list(CATEGORICAL),
+                         outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")]
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["age", "log_km"],
                           outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="log_price",
-                          predictionCol="log_pred", regParam=0.01, elasticNetParam=0.0)
+                          predictionCol="log_pred", regParam=0.01, elasticNetParam=0.0,
+                          solver="normal")
     return Pipeline(stages=[*idx, ohe, vec, lr])
 
 
@@ -75,7 +76,7 @@ def title_pipeline() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"\W+", toLowercase=True),
         CountVectorizer(inputCol="words", outputCol="tf", minDF=1.0),
-        StringIndexer(inputCol="make", outputCol="label", handleInvalid="skip"),
+        StringIndexer(inputCol="make", outputCol="label", handleInvalid="keep"),
         NaiveBayes(featuresCol="tf", labelCol="label", modelType="multinomial", smoothing=0.1),
     ])
 
@@ -90,5 +91,5 @@ def make_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().save(new_path(spark, "make_model"))
     labels = model.stages[2].labels
     to_make = IndexToString(inputCol="prediction", outputCol="predicted_make", labels=labels)
-    scored = to_make.transform(model.transform(rows.withColumn("make_in", F.col("make"))))
+    scored = to_make.transform(model.transform(rows))
     return scored.select("link", "make", "held_out", "predicted_make")

@@ -13,7 +13,7 @@ from listingflow.functions.text import parse_price, py_strip, utc_date
 from listingflow.operators import extract as X
 from listingflow.operators import market as M
 from listingflow.operators import records as R
-from listingflow.operators.links import detail_input
+from listingflow.operators.links import detail_input, first_copies
 from listingflow.operators.sequence import running_max_before
 from listingflow.schema import ATTR_LABELS, FIELDS, LABEL_MAP, TITLE
 from listingflow.session import write_table
@@ -127,8 +127,12 @@ def selector_miss_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_listings(pages: DataFrame) -> DataFrame:
-    """Typed listings from detail pages: first arrival (lowest page_id) per URL."""
-    recs = X.extract_listings(detail_input(pages))
+    """Typed listings from detail pages: first arrival (lowest page_id) per URL.
+
+    Only the first copy of each URL is parsed; repeated store writes of that copy
+    are removed on the extracted rows.
+    """
+    recs = X.extract_listings(first_copies(detail_input(pages)))
     first = R.first_per_key(recs, "Link", "page_id")
     return R.type_listings(first, keep=("page_id",))
 

@@ -53,11 +53,9 @@ def write_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (never a local checkpoint)."""
-    spark = df.sparkSession
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/listingflow/rdd")
-    except Exception:
-        return write_table(df, "checkpoint")
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df`` by writing it as a table in the shared folder.
+
+    Unlike an RDD checkpoint of an unpersisted Dataset, the plan is computed once,
+    and the result survives the loss of any executor.
+    """
+    return write_table(df, "checkpoint")
