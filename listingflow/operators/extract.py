@@ -129,12 +129,16 @@ def pivot_attributes(df: DataFrame, label_map: Mapping[str, str] = LABEL_MAP) ->
 
 
 def listing_columns(sel: DataFrame) -> DataFrame:
-    """From selected detail columns to the thirteen record fields (plus extras kept)."""
-    attrs = pair_attributes(F.col("_labels"), F.col("_values"))
+    """From selected detail columns to the thirteen record fields (plus extras kept).
+
+    The label/value pairs are computed once into a column that every attribute
+    field then reads, instead of once per field.
+    """
+    paired = sel.withColumn("_attrs", pair_attributes(F.col("_labels"), F.col("_values")))
     cols = {"Title": title_from(F.col("_title")), "Price": cut_price(F.col("_price"))}
-    cols.update(attribute_columns(attrs))
+    cols.update(attribute_columns(F.col("_attrs")))
     cols["Link"] = F.col("url")
-    return sel.withColumns(cols)
+    return paired.withColumns(cols).drop("_attrs")
 
 
 def extract_listings(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
