@@ -14,7 +14,7 @@ from listingflow.functions.text import parse_price
 from listingflow.functions.urls import canonical_link
 from listingflow.operators import records as R
 from listingflow.operators.market import profile_listings as _profile
-from listingflow.operators.sequence import running_count
+from listingflow.operators.sequence import running_count, running_max_before
 from listingflow.schema import FIELDS
 from listingflow.session import new_path, write_table
 from listingflow.sources.csv_feed import read_listings_csv as _read_csv
@@ -114,11 +114,16 @@ def _same_record(a: str, b: str):
 
 
 def feed_rerun_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run segment: records, Links new to the feed, repeats and changed repeats."""
-    recs = _records_with_runs(spark, data_dir)
-    w = Window.partitionBy("feed_file", "Link").orderBy("line_id")
-    prev = {f"_p{f}": F.lag(f).over(w) for f in FIELDS}
-    with_prev = recs.withColumns(prev).withColumn("_first", F.lag("line_id").over(w).isNull())
+    """Per run segment: records, Links new to the feed, repeats and changed repeats.
+
+    The previous line of the same Link in the same file is found with id-bucketed
+    running maxima, so a Link repeated very often is never one task's whole group.
+    """
+    recs = _records_with_runs(spark, data_dir).withColumn(
+        "_rec", F.struct("line_id", *[F.col(f).alias(f"_p{f}") for f in FIELDS]))
+    with_prev = running_max_before(recs, ["feed_file", "Link"], "line_id", "_rec", "_prev")
+    with_prev = (with_prev.withColumns({f"_p{f}": F.col("_prev")[f"_p{f}"] for f in FIELDS})
+                 .withColumn("_first", F.col("_prev").isNull()))
     changed = ~_same_record("", "_p")
     return (with_prev.groupBy("feed_file", "segment").agg(
         F.first("run_id", ignorenulls=True).alias("run_id"),
@@ -192,12 +197,17 @@ def listing_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a Link's parsed price between successive priced lines."""
+    """Every change of a Link's parsed price between successive priced lines.
+
+    The previous priced line of a Link is the running maximum of (line_id, price)
+    over its earlier lines, computed in line_id buckets.
+    """
     lines = valid_lines(spark, data_dir).select(
         "line_id", F.col("Link").alias("link"), parse_price("Price").alias("price"))
-    priced = lines.filter(F.col("price").isNotNull())
-    old = F.lag("price").over(Window.partitionBy("link").orderBy("line_id"))
-    out = priced.withColumn("old_price", old).filter(
+    priced = lines.filter(F.col("price").isNotNull()).withColumn(
+        "_rec", F.struct("line_id", "price"))
+    prev = running_max_before(priced, ["link"], "line_id", "_rec", "_prev")
+    out = prev.withColumn("old_price", F.col("_prev")["price"]).filter(
         F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
     return out.select("link", "line_id", "old_price", F.col("price").alias("new_price"),
                       ((F.col("price") - F.col("old_price")) / F.col("old_price"))
