@@ -232,7 +232,7 @@ def price_vs_peer_median(df: DataFrame, min_peers: int = 3) -> DataFrame:
               .filter(F.col("n_peers") >= min_peers))
     j = rows.select("link", *keys, "price").join(groups, keys)
     return j.select("link", *keys, "price", "n_peers", "peer_median",
-                    (F.col("price") / F.col("peer_median")).alias("ratio"))
+                    F.try_divide(F.col("price"), F.col("peer_median")).alias("ratio"))
 
 
 def near_duplicate_listings(df: DataFrame,

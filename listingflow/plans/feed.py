@@ -210,8 +210,8 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = prev.withColumn("old_price", F.col("_prev")["price"]).filter(
         F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
     return out.select("link", "line_id", "old_price", F.col("price").alias("new_price"),
-                      ((F.col("price") - F.col("old_price")) / F.col("old_price"))
-                      .cast("double").alias("pct"))
+                      F.try_divide((F.col("price") - F.col("old_price")).cast("double"),
+                                   F.col("old_price")).alias("pct"))
 
 
 def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
