@@ -77,9 +77,9 @@ def valid_feed_lines(feed: DataFrame) -> DataFrame:
     return feed.filter(feed_reason().isNull())
 
 
-def typed_columns() -> dict[str, Column]:
+def typed_columns(fields=FIELDS) -> dict[str, Column]:
     cols: dict[str, Column] = {}
-    for field in FIELDS:
+    for field in fields:
         name = TYPED_NAMES[field]
         if field == "Price":
             cols[name] = parse_price(field)
@@ -99,12 +99,21 @@ def type_listings(df: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFram
     Columns in ``keep`` that exist are carried in front.
     """
     front = [c for c in keep if c in df.columns]
-    return df.select(*front, *[e.alias(n) for n, e in typed_columns().items()])
+    present = [f for f in FIELDS if f in df.columns]
+    return df.select(*front, *[e.alias(n) for n, e in typed_columns(present).items()])
 
 
-def current_listings(feed: DataFrame) -> DataFrame:
-    """The analysis table: first valid feed line per Link, typed, with its line_id."""
-    first = first_per_key(valid_feed_lines(feed), "Link", "line_id", ["line_id", *FIELDS])
+def current_listings(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The analysis table: first valid feed line per Link, typed, with its line_id.
+
+    ``columns`` names the typed columns a caller needs (``link`` is always kept);
+    only those fields are read and carried through the shuffle that picks each
+    Link's first line.
+    """
+    wanted = None if columns is None else set(columns) | {"link"}
+    fields = [f for f in FIELDS if wanted is None or TYPED_NAMES[f] in wanted]
+    lines = valid_feed_lines(feed).select("line_id", *fields)
+    first = first_per_key(lines, "Link", "line_id", ["line_id", *fields])
     return type_listings(first)
 
 

@@ -28,9 +28,9 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.valid_feed_lines(feed_at(spark, data_dir))
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current listings: the first valid line per Link, typed."""
-    return R.current_listings(feed_at(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Current listings: the first valid line per Link, typed (only ``columns`` if given)."""
+    return R.current_listings(feed_at(spark, data_dir), columns)
 
 
 def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,90 +152,114 @@ SELECT link, group_key, n_links, min_price, max_price
 FROM r JOIN g USING (make, model, used_since, km, city)"""
 
 
+# The typed columns each summary reads; only these are scanned and shuffled.
+_COLS_SUMMARY_BY_MAKE = ("make", "price")
+_COLS_SUMMARY_BY_MAKE_MODEL = ("make", "model", "price")
+_COLS_TOP_MAKES = ("make", "price")
+_COLS_SUMMARY_BY_CITY = ("city", "price")
+_COLS_PRICE_DISTRIBUTION = ("price",)
+_COLS_SUMMARY_BY_FEATURE = ("price", "fuel", "transmission", "color", "trim_class", "body_style")
+_COLS_PRICE_TREND_BY_YEAR = ("used_since", "price")
+_COLS_PRICE_TREND_BY_KM = ("km", "price")
+_COLS_DASHBOARD_CUBE = ("make", "city", "price")
+_COLS_ROLLUP_MAKE_MODEL = ("make", "model", "price")
+_COLS_PRICE_BY_MAKE_YEAR = ("make", "used_since", "price")
+_COLS_MILEAGE_DISTRIBUTION = ("km",)
+_COLS_AGE_DISTRIBUTION = ("used_since",)
+_COLS_PRICE_PERCENTILES_BY_MAKE = ("make", "price")
+_COLS_PRICE_OUTLIERS_IQR = ("make", "price")
+_COLS_CITY_MAKE_SHARE = ("city", "make")
+_COLS_FUEL_TRANSMISSION_CROSSTAB = ("fuel", "transmission", "price")
+_COLS_MAKE_NAME_VARIANTS = ("make",)
+_COLS_PRICE_VS_PEER_MEDIAN = ("make", "model", "used_since", "price")
+_COLS_NEAR_DUPLICATE_LISTINGS = ("make", "model", "used_since", "km", "city", "price")
+_COLS_APPROX_PRICE_QUANTILES_BY_MAKE = ("make", "price")
+
+
 def summary_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and price of current listings per brand."""
-    return M.summary_by_make(current(spark, data_dir))
+    return M.summary_by_make(current(spark, data_dir, _COLS_SUMMARY_BY_MAKE))
 
 
 def summary_by_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.summary_by_make(current(spark, data_dir), by_model=True)
+    return M.summary_by_make(current(spark, data_dir, _COLS_SUMMARY_BY_MAKE_MODEL), by_model=True)
 
 
 def top_makes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return M.summary_by_make(current(spark, data_dir), top=k)
+    return M.summary_by_make(current(spark, data_dir, _COLS_TOP_MAKES), top=k)
 
 
 def summary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.summary_by_city(current(spark, data_dir))
+    return M.summary_by_city(current(spark, data_dir, _COLS_SUMMARY_BY_CITY))
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_distribution(current(spark, data_dir), width=50000)
+    return M.price_distribution(current(spark, data_dir, _COLS_PRICE_DISTRIBUTION), width=50000)
 
 
 def summary_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.summary_by_feature(current(spark, data_dir))
+    return M.summary_by_feature(current(spark, data_dir, _COLS_SUMMARY_BY_FEATURE))
 
 
 def price_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_trend(current(spark, data_dir), axis="used_since", width=1)
+    return M.price_trend(current(spark, data_dir, _COLS_PRICE_TREND_BY_YEAR), axis="used_since", width=1)
 
 
 def price_trend_by_km(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_trend(current(spark, data_dir), axis="km", width=20000)
+    return M.price_trend(current(spark, data_dir, _COLS_PRICE_TREND_BY_KM), axis="km", width=20000)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.dashboard_cube(current(spark, data_dir))
+    return M.dashboard_cube(current(spark, data_dir, _COLS_DASHBOARD_CUBE))
 
 
 def rollup_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.rollup_make_model(current(spark, data_dir))
+    return M.rollup_make_model(current(spark, data_dir, _COLS_ROLLUP_MAKE_MODEL))
 
 
 def price_by_make_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_by_make_year(current(spark, data_dir))
+    return M.price_by_make_year(current(spark, data_dir, _COLS_PRICE_BY_MAKE_YEAR))
 
 
 def mileage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.mileage_distribution(current(spark, data_dir), width=25000)
+    return M.mileage_distribution(current(spark, data_dir, _COLS_MILEAGE_DISTRIBUTION), width=25000)
 
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.age_distribution(current(spark, data_dir))
+    return M.age_distribution(current(spark, data_dir, _COLS_AGE_DISTRIBUTION))
 
 
 def price_percentiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_percentiles(current(spark, data_dir))
+    return M.price_percentiles(current(spark, data_dir, _COLS_PRICE_PERCENTILES_BY_MAKE))
 
 
 def price_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_outliers_iqr(current(spark, data_dir))
+    return M.price_outliers_iqr(current(spark, data_dir, _COLS_PRICE_OUTLIERS_IQR))
 
 
 def city_make_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.city_make_share(current(spark, data_dir))
+    return M.city_make_share(current(spark, data_dir, _COLS_CITY_MAKE_SHARE))
 
 
 def fuel_transmission_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.fuel_transmission_crosstab(current(spark, data_dir))
+    return M.fuel_transmission_crosstab(current(spark, data_dir, _COLS_FUEL_TRANSMISSION_CROSSTAB))
 
 
 def make_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.make_name_variants(current(spark, data_dir))
+    return M.make_name_variants(current(spark, data_dir, _COLS_MAKE_NAME_VARIANTS))
 
 
 def price_vs_peer_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_vs_peer_median(current(spark, data_dir))
+    return M.price_vs_peer_median(current(spark, data_dir, _COLS_PRICE_VS_PEER_MEDIAN))
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.near_duplicate_listings(current(spark, data_dir))
+    return M.near_duplicate_listings(current(spark, data_dir, _COLS_NEAR_DUPLICATE_LISTINGS))
 
 
 def approx_price_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles per brand with rank error at most n/10000, in bounded memory."""
-    return M.approx_price_quantiles(current(spark, data_dir), accuracy=10000)
+    return M.approx_price_quantiles(current(spark, data_dir, _COLS_APPROX_PRICE_QUANTILES_BY_MAKE), accuracy=10000)
 
 
 def approx_distinct_links_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
