@@ -291,3 +291,28 @@ SELECT r.run_id, r.resumed_from,
      AND b.url NOT IN (SELECT url FROM u a WHERE a.run_id = r.run_id)) AS n_only_old,
   (epoch_us(r.started_at) - epoch_us(o.stopped_at)) / 1e6 AS gap_s
 FROM r JOIN crawl_runs o ON o.run_id = r.resumed_from"""
+
+
+def listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price level per brand, from the fetch time of stored detail pages.
+
+    The feed has no dates, so a price trend over time comes from the page store:
+    per calendar month (UTC) of fetch, each URL counts once with the price of its
+    last priced copy fetched that month (ties: the later page_id).  One row per
+    (make, month): n_urls and the median, mean, min and max of those prices.
+    """
+    recs = X.extract_listings(_detail(spark, data_dir), keep=("page_id", "fetched_at"))
+    priced = recs.select(
+        "page_id", "fetched_at", F.col("Link").alias("url"),
+        F.nullif(F.col("Make"), F.lit("")).alias("make"),
+        parse_price("Price").alias("price"),
+        F.trunc(utc_date("fetched_at"), "month").alias("_m"),
+    ).filter(F.col("price").isNotNull())
+    last = R.last_per_key(priced, ["url", "_m"], ["fetched_at", "page_id"], ["make", "price"])
+    out = last.groupBy("make", F.col("_m").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_urls"),
+        F.median("price").alias("median_price"),
+        F.avg("price").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"))
+    return out

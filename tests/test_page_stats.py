@@ -31,3 +31,32 @@ def test_scan_fails_on_schema_mismatch(spark, tmp_path):
     bad.write.parquet(str(tmp_path / "p"))
     with pytest.raises(SchemaMismatch):
         scan_pages(spark, str(tmp_path / "p"))
+
+
+def test_listing_price_index_matches_python(spark, sf01):
+    import datetime
+    import statistics
+    from listingflow.functions.text import parse_price
+    from pyspark.sql import functions as F
+    from listingflow.operators.extract import extract_listings
+    from listingflow.operators.links import detail_input
+    from listingflow.sources.tables import pages_at
+    recs = extract_listings(detail_input(pages_at(spark, sf01)), keep=("page_id", "fetched_at"))
+    rows = recs.select("page_id", "fetched_at", "Link", "Make",
+                       parse_price("Price").alias("p")).collect()
+    last = {}
+    for r in rows:
+        if r.p is None:
+            continue
+        ts = r.fetched_at
+        key = (r.Link, datetime.date(ts.year, ts.month, 1))
+        if key not in last or (ts, r.page_id) > last[key][0]:
+            last[key] = ((ts, r.page_id), r.Make or None, r.p)
+    groups = {}
+    for (_, month), (_, make, p) in last.items():
+        groups.setdefault((make, month), []).append(p)
+    got = {(r.make, r.month): (r.n_urls, r.median_price, r.min_price, r.max_price)
+           for r in P.listing_price_index(spark, sf01).collect()}
+    assert got == {k: (len(v), float(statistics.median(v)), min(v), max(v))
+                   for k, v in groups.items()}
+    assert F
