@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizer, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
-    VectorAssembler,
+    CountVectorizer, IndexToString, OneHotEncoder, RegexTokenizer, SQLTransformer,
+    StringIndexer, VectorAssembler,
 )
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -72,10 +72,17 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_pipeline() -> Pipeline:
-    """Multinomial naive Bayes over the title's word counts; label = the brand as written."""
+    """Multinomial naive Bayes over the title's words; label = the brand as written.
+
+    The first word also counts as a token of its own, since titles lead with the brand.
+    """
+    first_word = SQLTransformer(statement=(
+        "SELECT *, concat(array(concat('^', coalesce(try_element_at(words, 1), ''))), words)"
+        " AS tokens FROM __THIS__"))
     return Pipeline(stages=[
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"\W+", toLowercase=True),
-        CountVectorizer(inputCol="words", outputCol="tf", minDF=1.0),
+        first_word,
+        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0),
         StringIndexer(inputCol="make", outputCol="label", handleInvalid="keep"),
         NaiveBayes(featuresCol="tf", labelCol="label", modelType="multinomial", smoothing=0.1),
     ])
@@ -89,7 +96,7 @@ def make_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.filter(F.col("make").isNotNull() & ~F.col("held_out"))
     model = title_pipeline().fit(train)
     model.write().save(new_path(spark, "make_model"))
-    labels = model.stages[2].labels
+    labels = model.stages[3].labels
     to_make = IndexToString(inputCol="prediction", outputCol="predicted_make", labels=labels)
     scored = to_make.transform(model.transform(rows))
     return scored.select("link", "make", "held_out", "predicted_make")
