@@ -15,7 +15,7 @@ from listingflow.functions.urls import canonical_link
 from listingflow.operators import records as R
 from listingflow.operators.market import profile_listings as _profile
 from listingflow.operators.sequence import running_count, running_max_before
-from listingflow.schema import FIELDS
+from listingflow.schema import FIELDS, PY_WHITESPACE
 from listingflow.session import new_path, write_table
 from listingflow.sources.csv_feed import read_listings_csv as _read_csv
 from listingflow.sources.csv_feed import write_listings_csv as _write_csv
@@ -250,3 +250,90 @@ def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = per_link.groupBy("canon").agg(F.count(F.lit(1)).alias("n_variants")).filter(
         F.col("n_variants") >= 2)
     return per_link.join(variants, "canon").select("link", "canon", "n_variants", "n_lines")
+
+
+# DuckDB statements of the jobs above over the raw ``feed_rows`` and ``crawl_runs``.
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in PY_WHITESPACE) + "]"
+
+_REASON = f"""CASE WHEN Link = 'Link' THEN 'header'
+  WHEN Link IS NULL OR Link = '' THEN 'no_link'
+  WHEN NOT (starts_with(Link, 'http://') OR starts_with(Link, 'https://'))
+       OR regexp_matches(Link, '{_WS_CLASS}') THEN 'bad_link' END"""
+
+VALID_LINES_SQL = f"""
+WITH valid AS (SELECT * FROM feed_rows WHERE ({_REASON}) IS NULL)
+"""
+
+_PRICE = """CASE WHEN regexp_full_match(Price, '[0-9]+(\\.[0-9]+)?')
+         THEN TRY_CAST(regexp_extract(Price, '^([0-9]+)', 1) AS BIGINT) END"""
+
+_TYPED = f"""nullif(Title, '') AS title, {_PRICE} AS price,
+    nullif(Make, '') AS make, nullif(Model, '') AS model, nullif(Fuel, '') AS fuel,
+    nullif(Transmission, '') AS transmission, nullif(Color, '') AS color,
+    nullif(Class, '') AS trim_class,
+    CASE WHEN regexp_matches(replace(Km, ',', ''), '^[0-9]+')
+         THEN TRY_CAST(regexp_extract(replace(Km, ',', ''), '^([0-9]+)', 1) AS BIGINT) END AS km,
+    CASE WHEN regexp_full_match(Used_since, '[0-9]{{4}}') THEN CAST(Used_since AS INTEGER) END
+      AS used_since,
+    nullif(Body_style, '') AS body_style, nullif(City, '') AS city, Link AS link"""
+
+VALIDATE_FEED_ROWS_SQL = f"""
+SELECT line_id, ({_REASON}) IS NULL AS valid, {_REASON} AS reason FROM feed_rows"""
+
+TYPE_LISTINGS_SQL = f"SELECT line_id, {_TYPED} FROM feed_rows"
+
+DEDUPE_LISTINGS_SQL = """
+SELECT line_id, Title, Price, Make, Model, Fuel, Transmission, Color, Class, Km, Used_since,
+  Body_style, City, Link
+FROM feed_rows WHERE Link IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Link ORDER BY line_id) = 1"""
+
+STRIP_FIELDS_SQL = "SELECT line_id, Title, Price, " + ", ".join(
+    f"trim({f}, '{PY_WHITESPACE}') AS {f}" for f in FIELDS[2:]) + " FROM feed_rows"
+
+PROFILE_LISTINGS_SQL = VALID_LINES_SQL + " UNION ALL ".join(
+    f"""SELECT '{f}' AS field, count(*) AS n_rows,
+  count(*) FILTER (WHERE {f} IS NULL OR {f} = '') AS n_missing,
+  count(DISTINCT CASE WHEN {f} <> '' THEN {f} END) AS n_distinct FROM valid
+""" for f in FIELDS)
+
+FEED_RUN_SEGMENTS_SQL = """
+WITH s AS (
+  SELECT line_id, feed_file, Link IS NOT DISTINCT FROM 'Link' AS is_header,
+    CAST(sum(CASE WHEN Link = 'Link' THEN 1 ELSE 0 END)
+         OVER (PARTITION BY feed_file ORDER BY line_id) AS INTEGER) AS segment
+  FROM feed_rows
+), r AS (
+  SELECT run_id, feed_uri,
+    CAST(row_number() OVER (PARTITION BY feed_uri ORDER BY started_at, run_id) AS INTEGER) AS k
+  FROM crawl_runs
+)
+SELECT line_id, feed_file, segment, r.run_id, is_header
+FROM s LEFT JOIN r ON r.feed_uri = s.feed_file AND r.k = s.segment"""
+
+PRICE_CHANGES_SQL = VALID_LINES_SQL + f"""
+, p AS (SELECT line_id, Link AS link, {_PRICE} AS price FROM valid),
+q AS (SELECT *, lag(price) OVER (PARTITION BY link ORDER BY line_id) AS old_price
+      FROM p WHERE price IS NOT NULL)
+SELECT link, line_id, old_price, price AS new_price,
+  (price - old_price) / CAST(old_price AS DOUBLE) AS pct
+FROM q WHERE old_price IS NOT NULL AND old_price <> price"""
+
+URL_VARIANT_GROUPS_SQL = VALID_LINES_SQL + """
+, l AS (SELECT Link AS link, count(*) AS n_lines,
+          CASE WHEN ends_with(split_part(Link, '?', 1), '/')
+               THEN left(split_part(Link, '?', 1), length(split_part(Link, '?', 1)) - 1)
+               ELSE split_part(Link, '?', 1) END AS canon
+        FROM valid GROUP BY Link),
+g AS (SELECT canon, count(*) AS n_variants FROM l GROUP BY canon HAVING count(*) >= 2)
+SELECT link, canon, n_variants, n_lines FROM l JOIN g USING (canon)"""
+
+LATEST_LISTING_STATE_SQL = VALID_LINES_SQL + f"""
+SELECT line_id, count(*) OVER (PARTITION BY Link) AS n_lines, {_TYPED}
+FROM valid QUALIFY row_number() OVER (PARTITION BY Link ORDER BY line_id DESC) = 1"""
+
+LISTING_TABLE_MERGE_SQL = VALID_LINES_SQL + """
+SELECT line_id, Title, Price, Make, Model, Fuel, Transmission, Color, Class, Km, Used_since,
+  Body_style, City, Link
+FROM (SELECT *, min(line_id) OVER (PARTITION BY feed_file) AS file_first FROM valid)
+QUALIFY row_number() OVER (PARTITION BY Link ORDER BY file_first, line_id) = 1"""
