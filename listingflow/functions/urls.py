@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +53,3 @@ def canonical_link(link) -> Column:
     cut = F.substring_index(col_of(link), "?", 1)
     return F.when(cut.endswith("/"), F.left(cut, F.length(cut) - 1)).otherwise(cut)
 
-
-def allowed_everywhere(domains: Iterable[str]) -> list[str]:
-    return sorted({d.lower() for d in domains})

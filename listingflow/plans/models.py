@@ -22,7 +22,6 @@ from listingflow.plans.feed import current
 from listingflow.session import new_path
 
 CATEGORICAL = ("make", "model", "fuel", "transmission", "trim_class", "body_style", "city")
-NUMERIC = ("used_since", "km")
 MISSING = "(missing)"
 
 

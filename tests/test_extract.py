@@ -141,8 +141,6 @@ def test_repair_of_any_text_is_xml(s):
 
 @pytest.mark.parametrize("s", ["", "  ", " x　", "a b", "​q"])
 def test_strip_matches_python(spark, s):
-    from pyspark.sql import functions as F
-
     from listingflow.functions.text import py_strip
     got = spark.createDataFrame([(s,)], "s string").select(py_strip("s").alias("v")).first().v
     assert got == s.strip()

@@ -113,7 +113,6 @@ def test_price_changes(spark, data):
 def test_listing_lifetime(spark, data):
     d, lines, runs = data
     seg = segments(lines, runs)
-    start = {r["run_id"]: r["started_at"] for r in runs}
     acc = defaultdict(lambda: [set(), [], []])
     for ln in valid(lines):
         run = seg[ln["line_id"]][1]
@@ -125,7 +124,6 @@ def test_listing_lifetime(spark, data):
            for r in P.listing_lifetime(spark, d).collect()}
     exp = {k: (len(a[0]), min(a[1]), max(a[1]), not a[0]) for k, a in acc.items()}
     assert got == exp
-    assert all(start)
 
 
 def test_delisted_listings(spark, data):

@@ -37,7 +37,6 @@ def test_listing_price_index_matches_python(spark, sf01):
     import datetime
     import statistics
     from listingflow.functions.text import parse_price
-    from pyspark.sql import functions as F
     from listingflow.operators.extract import extract_listings
     from listingflow.operators.links import detail_input
     from listingflow.sources.tables import pages_at
@@ -59,4 +58,3 @@ def test_listing_price_index_matches_python(spark, sf01):
            for r in P.listing_price_index(spark, sf01).collect()}
     assert got == {k: (len(v), float(statistics.median(v)), min(v), max(v))
                    for k, v in groups.items()}
-    assert F
