@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    # Batches to the HTML repair are also bounded in bytes, so very large pages
+    # cannot make one batch large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
     # Page scans: about 6,000 pages of 10 KB per task keeps one task's parse near
     # ten seconds and its Arrow batches small.
     "spark.sql.files.maxPartitionBytes": "64m",
