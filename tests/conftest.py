@@ -19,12 +19,13 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="listingflow-test-")
     b = (SparkSession.builder.master("local[8]").appName("listingflow-tests")
          .config("spark.sql.shuffle.partitions", "8")
-         .config("spark.ui.enabled", "false")
-         .config("spark.checkpoint.dir", f"{scratch}/shared"))
+         .config("spark.ui.enabled", "false"))
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
     s = b.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(f"{scratch}/shared")
     yield s
     s.stop()
 
