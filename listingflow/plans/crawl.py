@@ -116,15 +116,17 @@ def crawl_coverage_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                            ORIGIN), domains)
     n_index = index.groupBy("run_id").agg(F.count_distinct("page_id").alias("n_index_pages"))
     linked = links.select("run_id", F.col("target").alias("url")).distinct()
+    ok = F.coalesce((F.col("kind") == "detail") & (F.col("status") == 200), F.lit(False))
     rows = pages.groupBy("run_id", "url").agg(
-        F.max(((F.col("kind") == "detail") & (F.col("status") == 200)).cast("int")).alias("_ok"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(ok.cast("int")).alias("_ok"),
         F.min((F.col("status") == 404).cast("int")).alias("_gone"))
     j = linked.join(rows, ["run_id", "url"], "left")
     per_run = j.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_linked"),
         F.count_if(F.col("_ok") == 1).alias("n_fetched_ok"),
         F.count_if(F.col("_gone") == 1).alias("n_gone"),
-        F.count_if(F.col("_ok").isNull()).alias("n_not_stored"))
+        F.count_if(F.col("_rows").isNull()).alias("n_not_stored"))
     out = n_index.join(per_run, "run_id", "left")
     return out.select("run_id", "n_index_pages",
                       *[F.coalesce(F.col(c), F.lit(0)).alias(c)
