@@ -264,3 +264,91 @@ def test_orphans_are_stored_details_outside_the_walk(spark, d):
         exp[url] = (len(copies), min(r["fetched_at"] for r in copies).replace(tzinfo=None))
     got = {r.url: (r.n_copies, r.first_fetched) for r in C.orphan_detail_pages(spark, d).collect()}
     assert got == exp
+
+
+FIELD_ORDER = ("Title", "Price", "Make", "Model", "Fuel", "Transmission", "Color", "Class", "Km",
+               "Used_since", "Body_style", "City", "Link")
+
+
+def test_extract_listings_records(spark, d):
+    exp = {r["page_id"]: tuple(record(r["html"], r["url"])[f] for f in FIELD_ORDER)
+           for r in detail_ok(distinct_pages(d))}
+    got = {r.page_id: tuple(r[f] for f in FIELD_ORDER)
+           for r in P.extract_listings(spark, d).collect()}
+    assert got == exp
+
+
+def test_detail_pages_to_listings_first_copy(spark, d):
+    first = {}
+    for r in sorted(detail_ok(distinct_pages(d)), key=lambda r: r["page_id"]):
+        first.setdefault(r["url"], r)
+    got = {r.link: (r.page_id, r.price, r.make) for r in P.detail_pages_to_listings(spark, d).collect()}
+    exp = {}
+    for url, r in first.items():
+        rec = record(r["html"], url)
+        p = rec["Price"]
+        exp[url] = (r["page_id"], int(p.split(".")[0]) if price_ok(p) else None, rec["Make"] or None)
+    assert got == exp
+
+
+def test_pagination_chain_positions(spark, d):
+    rows = distinct_pages(d)
+    current = {}
+    for r in rows:
+        if r["status"] == 200 and r["html"] is not None:
+            if r["url"] not in current or r["page_id"] < current[r["url"]]["page_id"]:
+                current[r["url"]] = r
+    exp = {}
+    for start in {r["start_url"] for r in runs_of(d)}:
+        if start not in current:
+            continue
+        chain, url = [], start
+        while True:
+            chain.append(url)
+            cur = current[url]
+            href = index_links(cur["html"])[1] if cur["kind"] == "index" else None
+            nxt = ORIGIN + href if href is not None and "page" in href else None
+            if nxt is None:
+                end = "end"
+            elif nxt not in current:
+                end = "missing"
+            elif nxt in chain:
+                end = "loop"
+            else:
+                url = nxt
+                continue
+            break
+        for i, u in enumerate(chain):
+            exp[(start, u)] = (i, end if i == len(chain) - 1 else None)
+    got = {(r.start_url, r.url): (r.position, r.end_reason)
+           for r in C.pagination_chain_positions(spark, d).collect()}
+    assert got == exp
+
+
+def test_feed_pages_reconcile(spark, d):
+    from listingflow.plans.feed import segments_of
+    from listingflow.operators.records import feed_reason
+    from listingflow.sources.tables import feed_at, runs_at
+    from pyspark.sql import functions as F
+    seg = segments_of(feed_at(spark, d), runs_at(spark, d)).filter(
+        feed_reason().isNull() & F.col("run_id").isNotNull()).collect()
+    fed = {}
+    for r in sorted(seg, key=lambda r: r.line_id):
+        fed.setdefault((r.run_id, r.Link), tuple((r[f] or "") for f in FIELD_ORDER))
+    rebuilt = {}
+    first = {}
+    for r in sorted(detail_ok(distinct_pages(d)), key=lambda r: (r["fetched_at"], r["page_id"])):
+        first.setdefault((r["run_id"], r["url"]), r)
+    for k, r in first.items():
+        rec = record(r["html"], r["url"])
+        rebuilt[k] = tuple((rec[f] or "") for f in FIELD_ORDER)
+    exp = {}
+    for run in {r["run_id"] for r in distinct_pages(d)}:
+        f = {k[1]: v for k, v in fed.items() if k[0] == run}
+        b = {k[1]: v for k, v in rebuilt.items() if k[0] == run}
+        both = set(f) & set(b)
+        eq = sum(1 for k in both if f[k] == b[k])
+        exp[run] = (len(f), len(b), eq, len(both) - eq, len(set(f) - set(b)), len(set(b) - set(f)))
+    got = {r.run_id: (r.n_feed, r.n_rebuilt, r.n_equal, r.n_different, r.n_only_feed,
+                      r.n_only_pages) for r in C.feed_pages_reconcile(spark, d).collect()}
+    assert got == exp
