@@ -17,6 +17,7 @@ YEAR_PATTERN = r"^([0-9]{4})\z"
 
 
 def col_of(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -26,6 +27,7 @@ def py_strip(c) -> Column:
 
 
 def has_whitespace(c) -> Column:
+    """True when the string holds any Python white-space character."""
     return col_of(c).rlike(WS_CLASS)
 
 
@@ -36,6 +38,7 @@ def is_blank(c) -> Column:
 
 
 def null_if_empty(c) -> Column:
+    """NULL for the empty string, else the value."""
     return F.nullif(col_of(c), F.lit(""))
 
 

@@ -28,10 +28,12 @@ def ok_pages(pages: DataFrame) -> DataFrame:
 
 
 def index_input(pages: DataFrame) -> DataFrame:
+    """Parsable responses handled as index pages."""
     return ok_pages(pages).filter(F.col("kind") == "index")
 
 
 def detail_input(pages: DataFrame) -> DataFrame:
+    """Parsable responses handled as detail pages."""
     return ok_pages(pages).filter(F.col("kind") == "detail")
 
 

@@ -52,6 +52,7 @@ def total_of(df: DataFrame) -> Column:
 
 
 def summary_by(df: DataFrame, dims: Sequence[str], exact: bool = True) -> DataFrame:
+    """The shared measures per group of ``dims`` (NULL is a group of its own)."""
     return df.groupBy(*dims).agg(*measures(exact=exact))
 
 
@@ -123,10 +124,12 @@ def rollup_make_model(df: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def price_by_make_year(df: DataFrame, exact: bool = True) -> DataFrame:
+    """Measures per (make, year in use), skipping listings without a year."""
     return summary_by(df.filter(F.col("used_since").isNotNull()), ["make", "used_since"], exact)
 
 
 def mileage_distribution(df: DataFrame, width: int = 25000) -> DataFrame:
+    """Histogram of listings with a mileage over bands of ``width`` km, with shares."""
     rows = df.filter(F.col("km").isNotNull())
     out = rows.groupBy(band("km", width).alias("km_band")).agg(
         F.count(F.lit(1)).alias("n_listings"))
@@ -134,6 +137,7 @@ def mileage_distribution(df: DataFrame, width: int = 25000) -> DataFrame:
 
 
 def age_distribution(df: DataFrame) -> DataFrame:
+    """Listings per year in use and the cumulative share from the oldest year."""
     rows = df.filter(F.col("used_since").isNotNull())
     out = rows.groupBy("used_since").agg(F.count(F.lit(1)).alias("n_listings"))
     running = F.sum("n_listings").over(
@@ -192,6 +196,7 @@ def price_outliers_iqr(df: DataFrame, k: float = 1.5, min_priced: int = 4) -> Da
 
 
 def city_make_share(df: DataFrame) -> DataFrame:
+    """Per (city, make): listings, share within the city and rank by volume."""
     counts = df.groupBy("city", "make").agg(F.count(F.lit(1)).alias("n_listings"))
     per_city = Window.partitionBy("city")
     ranked = Window.partitionBy("city").orderBy(F.col("n_listings").desc())
@@ -202,6 +207,7 @@ def city_make_share(df: DataFrame) -> DataFrame:
 
 
 def fuel_transmission_crosstab(df: DataFrame) -> DataFrame:
+    """Listings and priced listings per (fuel, transmission)."""
     return df.groupBy("fuel", "transmission").agg(
         F.count(F.lit(1)).alias("n_listings"), F.count("price").alias("n_priced"))
 
@@ -214,6 +220,7 @@ def normalized_name(c) -> Column:
 
 
 def make_name_variants(df: DataFrame) -> DataFrame:
+    """Brands written more than one way: spellings per normalized name."""
     counts = (df.filter(F.col("make").isNotNull())
               .groupBy(normalized_name("make").alias("norm"), "make")
               .agg(F.count(F.lit(1)).alias("n_listings")))
@@ -224,6 +231,7 @@ def make_name_variants(df: DataFrame) -> DataFrame:
 
 
 def price_vs_peer_median(df: DataFrame, min_peers: int = 3) -> DataFrame:
+    """Each priced listing against the median of its (make, model, year) peers."""
     keys = ["make", "model", "used_since"]
     rows = df.filter(F.col("price").isNotNull() & F.col("make").isNotNull()
                      & F.col("model").isNotNull() & F.col("used_since").isNotNull())

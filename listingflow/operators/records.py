@@ -78,6 +78,7 @@ def valid_feed_lines(feed: DataFrame) -> DataFrame:
 
 
 def typed_columns(fields=FIELDS) -> dict[str, Column]:
+    """Typed column expressions for the given feed fields."""
     cols: dict[str, Column] = {}
     for field in fields:
         name = TYPED_NAMES[field]

@@ -25,6 +25,7 @@ def allowed_domains(runs: DataFrame) -> list[str]:
 
 
 def start_urls(runs: DataFrame) -> DataFrame:
+    """The distinct start URLs of the crawl runs, as column ``start``."""
     return runs.select(F.col("start_url").alias("start")).distinct()
 
 
@@ -34,16 +35,19 @@ def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absolute_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detail link of the index pages with its target: origin + href."""
     links = extract_links(spark, data_dir)
     return L.with_target(links, ORIGIN).select("page_id", "pos", "href", "target")
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link targets whose host is inside the runs' allowed domains."""
     domains = allowed_domains(runs_at(spark, data_dir))
     return L.filter_domains(absolute_url(spark, data_dir), domains)
 
 
 def offsite_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link targets outside the allowed domains, counted by host."""
     domains = allowed_domains(runs_at(spark, data_dir))
     rows = absolute_url(spark, data_dir)
     kept = rows.select("page_id", "pos").join(L.filter_domains(rows, domains)
@@ -55,6 +59,7 @@ def offsite_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored index page's successor link and URL."""
     return L.next_page(L.index_input(pages_at(spark, data_dir)), ORIGIN)
 
 
@@ -66,6 +71,7 @@ def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagination_chain_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start URL, its pagination chain in order and why it ends."""
     runs = runs_at(spark, data_dir)
     return L.pagination_chains(pages_at(spark, data_dir), start_urls(runs), ORIGIN)
 
@@ -96,6 +102,7 @@ def pagination_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored detail pages that no walk from a start URL reaches."""
     pages = pages_at(spark, data_dir)
     reached = reachable_pages(spark, data_dir).select("url")
     ok = L.detail_input(pages).select("url").distinct()
@@ -112,8 +119,8 @@ def crawl_coverage_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = pages_at(spark, data_dir)
     domains = allowed_domains(runs_at(spark, data_dir))
     index = L.index_input(pages).select("page_id", "url", "run_id", "html")
-    links = L.filter_domains(L.with_target(L.extract_links(index, keep=("page_id", "url", "run_id")),
-                                           ORIGIN), domains)
+    links = L.extract_links(index, keep=("page_id", "url", "run_id"))
+    links = L.filter_domains(L.with_target(links, ORIGIN), domains)
     n_index = index.groupBy("run_id").agg(F.count_distinct("page_id").alias("n_index_pages"))
     linked = links.select("run_id", F.col("target").alias("url")).distinct()
     ok = F.coalesce((F.col("kind") == "detail") & (F.col("status") == 200), F.lit(False))

@@ -25,6 +25,7 @@ RECORD = ["line_id", *FIELDS]
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that are listing records (see ``validate_feed_rows``)."""
     return R.valid_feed_lines(feed_at(spark, data_dir))
 
 
@@ -46,19 +47,23 @@ def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line typed: renamed fields, parsed price, mileage and year."""
     return R.type_listings(feed_at(spark, data_dir))
 
 
 def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first line (lowest line_id) per exact Link string."""
     return R.dedupe_listings(feed_at(spark, data_dir).select(*RECORD))
 
 
 def strip_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line with all fields but Title and Price stripped."""
     from listingflow.operators.extract import strip_fields as _strip
     return _strip(feed_at(spark, data_dir).select(*RECORD))
 
 
 def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing values and distinct values of each field of the valid lines."""
     return _profile(valid_lines(spark, data_dir), FIELDS)
 
 
@@ -90,6 +95,7 @@ def feed_run_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segments_of(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Feed lines with their header-counted segment and the run that wrote it."""
     lines = feed.select("line_id", "feed_file", (F.col("Link") == F.lit("Link"))
                         .eqNullSafe(True).alias("is_header"), *FIELDS)
     seg = running_count(lines, ["feed_file"], "line_id", F.col("is_header"), "segment")
@@ -215,6 +221,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Link: runs that wrote it, first and last run start, first and last line."""
     recs = _records_with_runs(spark, data_dir)
     runs = runs_at(spark, data_dir).select("run_id", "started_at")
     j = recs.select("Link", "line_id", "run_id").join(runs, "run_id", "left")
@@ -244,6 +251,7 @@ def delisted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that differ only by a trailing slash or query string."""
     per_link = (valid_lines(spark, data_dir).groupBy(F.col("Link").alias("link"))
                 .agg(F.count(F.lit(1)).alias("n_lines"))
                 .withColumn("canon", canonical_link("link")))

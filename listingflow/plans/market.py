@@ -139,7 +139,8 @@ PRICE_VS_PEER_MEDIAN_SQL = CURRENT_LISTINGS_SQL + """
 g AS (SELECT make, model, used_since, count(*) AS n_peers,
         quantile_cont(price, 0.5) AS peer_median
       FROM r GROUP BY ALL HAVING count(*) >= 3)
-SELECT link, r.make, r.model, r.used_since, price, n_peers, peer_median, price / peer_median AS ratio
+SELECT link, r.make, r.model, r.used_since, price, n_peers, peer_median,
+  price / peer_median AS ratio
 FROM r JOIN g USING (make, model, used_since)"""
 
 NEAR_DUPLICATE_LISTINGS_SQL = CURRENT_LISTINGS_SQL + """
@@ -182,84 +183,105 @@ def summary_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_by_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and price of current listings per brand and model."""
     return M.summary_by_make(current(spark, data_dir, _COLS_SUMMARY_BY_MAKE_MODEL), by_model=True)
 
 
 def top_makes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` brands with the most current listings, ranked, with price measures."""
     return M.summary_by_make(current(spark, data_dir, _COLS_TOP_MAKES), top=k)
 
 
 def summary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, price and share of all current listings per city."""
     return M.summary_by_city(current(spark, data_dir, _COLS_SUMMARY_BY_CITY))
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of current listing prices in bands of 50,000."""
     return M.price_distribution(current(spark, data_dir, _COLS_PRICE_DISTRIBUTION), width=50000)
 
 
 def summary_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and price per value of fuel, transmission, colour, class and body."""
     return M.summary_by_feature(current(spark, data_dir, _COLS_SUMMARY_BY_FEATURE))
 
 
 def price_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_trend(current(spark, data_dir, _COLS_PRICE_TREND_BY_YEAR), axis="used_since", width=1)
+    """Measures per year in use and the median change from the previous year."""
+    rows = current(spark, data_dir, _COLS_PRICE_TREND_BY_YEAR)
+    return M.price_trend(rows, axis="used_since", width=1)
 
 
 def price_trend_by_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures per 20,000 km band and the median change from the previous band."""
     return M.price_trend(current(spark, data_dir, _COLS_PRICE_TREND_BY_KM), axis="km", width=20000)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals for every combination of make, city and price band."""
     return M.dashboard_cube(current(spark, data_dir, _COLS_DASHBOARD_CUBE))
 
 
 def rollup_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per (make, model), per make and overall."""
     return M.rollup_make_model(current(spark, data_dir, _COLS_ROLLUP_MAKE_MODEL))
 
 
 def price_by_make_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures per brand and year in use: the depreciation table."""
     return M.price_by_make_year(current(spark, data_dir, _COLS_PRICE_BY_MAKE_YEAR))
 
 
 def mileage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings per 25,000 km band with shares."""
     return M.mileage_distribution(current(spark, data_dir, _COLS_MILEAGE_DISTRIBUTION), width=25000)
 
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings per year in use with the cumulative share."""
     return M.age_distribution(current(spark, data_dir, _COLS_AGE_DISTRIBUTION))
 
 
 def price_percentiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact price percentiles (10, 25, 50, 75, 90) per brand."""
     return M.price_percentiles(current(spark, data_dir, _COLS_PRICE_PERCENTILES_BY_MAKE))
 
 
 def price_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings priced beyond 1.5 IQR from their brand's quartiles."""
     return M.price_outliers_iqr(current(spark, data_dir, _COLS_PRICE_OUTLIERS_IQR))
 
 
 def city_make_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's share and rank within each city."""
     return M.city_make_share(current(spark, data_dir, _COLS_CITY_MAKE_SHARE))
 
 
 def fuel_transmission_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings per fuel and transmission."""
     return M.fuel_transmission_crosstab(current(spark, data_dir, _COLS_FUEL_TRANSMISSION_CROSSTAB))
 
 
 def make_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands written in more than one way."""
     return M.make_name_variants(current(spark, data_dir, _COLS_MAKE_NAME_VARIANTS))
 
 
 def price_vs_peer_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced listings against the median price of same brand, model and year."""
     return M.price_vs_peer_median(current(spark, data_dir, _COLS_PRICE_VS_PEER_MEDIAN))
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different Links with equal brand, model, year, mileage and city."""
     return M.near_duplicate_listings(current(spark, data_dir, _COLS_NEAR_DUPLICATE_LISTINGS))
 
 
 def approx_price_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles per brand with rank error at most n/10000, in bounded memory."""
-    return M.approx_price_quantiles(current(spark, data_dir, _COLS_APPROX_PRICE_QUANTILES_BY_MAKE), accuracy=10000)
+    rows = current(spark, data_dir, _COLS_APPROX_PRICE_QUANTILES_BY_MAKE)
+    return M.approx_price_quantiles(rows, accuracy=10000)
 
 
 def approx_distinct_links_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

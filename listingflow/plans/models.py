@@ -26,6 +26,7 @@ MISSING = "(missing)"
 
 
 def held_out(line_id="line_id", folds: int = 5):
+    """True for rows kept out of training: ``line_id`` modulo ``folds`` is 0."""
     return F.pmod(F.col(line_id), F.lit(folds)) == 0
 
 

@@ -56,18 +56,22 @@ def select_html(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title of each stored detail page."""
     return X.extract_title(_detail(spark, data_dir)).dropDuplicates(["page_id"])
 
 
 def extract_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw price string of each stored detail page."""
     return X.extract_price(_detail(spark, data_dir)).dropDuplicates(["page_id"])
 
 
 def extract_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label/value pairs of each stored detail page, with the misaligned flag."""
     return X.extract_attributes(_detail(spark, data_dir)).dropDuplicates(["page_id"])
 
 
 def pivot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten attribute fields of each stored detail page."""
     attrs = extract_attributes(spark, data_dir)
     return X.pivot_attributes(attrs).select("page_id", *[f for f in FIELDS if f in
                                                          set(LABEL_MAP.values())])
@@ -84,6 +88,7 @@ def page_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misaligned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail pages whose label and value lists differ in length."""
     facts = page_facts(spark, data_dir)
     return facts.filter("misaligned").select(
         "page_id", "url", F.col("n_labels").cast("int"), F.col("n_values").cast("int"))
@@ -111,11 +116,13 @@ def _quality(facts: DataFrame):
 
 
 def extraction_quality_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: detail pages without title, without or with a bad price, misaligned."""
     facts = page_facts(spark, data_dir)
     return facts.groupBy("run_id").agg(*[v.alias(k) for k, v in _quality(facts).items()])
 
 
 def selector_miss_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: detail pages and the shares without title or price."""
     facts = page_facts(spark, data_dir).withColumn("day", utc_date("fetched_at"))
     out = facts.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_pages"),
@@ -155,6 +162,7 @@ def rebuild_run_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail URLs fetched twice or more, their versions and first and last price."""
     recs = X.extract_listings(_detail(spark, data_dir), keep=("page_id", "fetched_at")
                               ).dropDuplicates(["page_id"])
     order = F.struct("fetched_at", "page_id")
@@ -176,6 +184,7 @@ def _distinct_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses, successes and HTML characters per UTC day and page kind."""
     rows = _distinct_responses(spark, data_dir).withColumn("day", utc_date("fetched_at"))
     return rows.groupBy("day", "kind").agg(
         F.count(F.lit(1)).alias("n_responses"),
@@ -184,6 +193,7 @@ def pages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_status_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses and URLs per run, page kind and HTTP status."""
     pages = pages_at(spark, data_dir).select("page_id", "url", "kind", "status", "run_id")
     counts = pages.groupBy("run_id", "kind", "status").agg(
         F.count_distinct("page_id").alias("n_responses"),
@@ -208,6 +218,7 @@ def _detail_urls(pages: DataFrame) -> DataFrame:
 
 
 def restart_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each resumed run: detail URLs shared with, new to and left by the stopped run."""
     runs = runs_at(spark, data_dir)
     pairs = runs.filter(F.col("resumed_from").isNotNull()).select("run_id", "resumed_from",
                                                                   "started_at")
@@ -231,6 +242,7 @@ def restart_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per run: duration, responses stored and detail pages fetched."""
     pages = pages_at(spark, data_dir).select("page_id", "url", "kind", "status", "run_id",
                                              "fetched_at")
     ok_detail = (F.col("kind") == "detail") & (F.col("status") == 200)

@@ -26,6 +26,7 @@ def _same_type(a: T.DataType, b: T.DataType) -> bool:
 
 
 def check_schema(found: T.StructType, declared: T.StructType) -> None:
+    """Raise ``SchemaMismatch`` unless ``found`` has every declared column and type."""
     have = {f.name: f.dataType for f in found.fields}
     for f in declared.fields:
         if f.name not in have:
@@ -63,16 +64,20 @@ def scan_feed(spark: SparkSession, path: str, format: str = "parquet") -> DataFr
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file of table ``name`` in folder ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def pages_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page store of ``data_dir``."""
     return scan_pages(spark, table_path(data_dir, "car_pages"))
 
 
 def runs_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl runs of ``data_dir``."""
     return scan_runs(spark, table_path(data_dir, "crawl_runs"))
 
 
 def feed_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines of ``data_dir``."""
     return scan_feed(spark, table_path(data_dir, "feed_rows"))
