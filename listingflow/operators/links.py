@@ -115,6 +115,25 @@ def _stable(df: DataFrame) -> DataFrame:
     return checkpoint(df)
 
 
+def _pack(reached: DataFrame, jump: DataFrame) -> DataFrame:
+    """One table of reached nodes (tag R) and jumps (tag J), written once per round."""
+    r = reached.select(F.lit("R").alias("tag"), "start", F.col("url").alias("a"),
+                       F.lit(None).cast("string").alias("b"), F.col("pos").alias("n"))
+    j = jump.select(F.lit("J").alias("tag"), F.lit(None).cast("string").alias("start"),
+                    F.col("src").alias("a"), F.col("dst").alias("b"), F.col("len").alias("n"))
+    return r.unionByName(j)
+
+
+def _reached(table: DataFrame) -> DataFrame:
+    return table.filter(F.col("tag") == "R").select(
+        "start", F.col("a").alias("url"), F.col("n").alias("pos"))
+
+
+def _jumps(table: DataFrame) -> DataFrame:
+    return table.filter(F.col("tag") == "J").select(
+        F.col("a").alias("src"), F.col("b").alias("dst"), F.col("n").alias("len"))
+
+
 def chain_walk(succ: DataFrame, starts: DataFrame, per_start: bool) -> DataFrame:
     """Shortest distance along a functional graph from a set of start nodes.
 
@@ -125,27 +144,36 @@ def chain_walk(succ: DataFrame, starts: DataFrame, per_start: bool) -> DataFrame
     Round k extends every reached node by a jump of exactly 2**k steps, then the
     jump table is squared.  When a round adds no node and shortens no distance,
     every node on every chain has been found (any distance d = q*2**k + r with
-    r < 2**k is reached by jumps from a node already found).
+    r < 2**k is reached by jumps from a node already found).  Reached nodes and
+    jumps are written together, one table per round.
     """
-    key = ["start", "url"] if per_start else ["url"]
-    reached = starts.select(*([F.col("start")] if per_start else []),
-                            F.col("start").alias("url"), F.lit(0).alias("pos"))
-    reached = _stable(reached.dropDuplicates(key))
-    jump = _stable(succ.select("src", "dst", F.lit(1).alias("len")))
-    before = reached.agg(F.count(F.lit(1)), F.sum("pos")).first()
+    origin = F.col("start") if per_start else F.lit(None).cast("string")
+    reached = starts.select(origin.alias("start"), F.col("start").alias("url"),
+                            F.lit(0).alias("pos")).dropDuplicates(["start", "url"])
+    jump = succ.select("src", "dst", F.lit(1).alias("len"))
+    table = _stable(_pack(reached, jump))
+
+    def stats(t: DataFrame):
+        return tuple(t.filter(F.col("tag") == "R").agg(F.count(F.lit(1)), F.sum("n")).first())
+
+    before = stats(table)
     while True:
+        reached, jump = _reached(table), _jumps(table)
         step = (reached.join(jump, reached["url"] == jump["src"])
-                .select(*([F.col("start")] if per_start else []),
-                        F.col("dst").alias("url"), (F.col("pos") + F.col("len")).alias("pos")))
-        reached = _stable(reached.unionByName(step).groupBy(*key).agg(F.min("pos").alias("pos")))
-        after = reached.agg(F.count(F.lit(1)), F.sum("pos")).first()
-        if tuple(after) == tuple(before):
-            return reached
-        before = after
+                .select("start", F.col("dst").alias("url"),
+                        (F.col("pos") + F.col("len")).alias("pos")))
+        reached = (reached.unionByName(step).groupBy("start", "url")
+                   .agg(F.min("pos").alias("pos")))
         a, b = jump.alias("a"), jump.alias("b")
-        jump = _stable(a.join(b, F.col("a.dst") == F.col("b.src")).select(
+        jump = a.join(b, F.col("a.dst") == F.col("b.src")).select(
             F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
-            (F.col("a.len") + F.col("b.len")).alias("len")))
+            (F.col("a.len") + F.col("b.len")).alias("len"))
+        table = _stable(_pack(reached, jump))
+        after = stats(table)
+        if after == before:
+            out = _reached(table)
+            return out if per_start else out.drop("start")
+        before = after
 
 
 def pagination_graph(pages: DataFrame, base=ORIGIN, domains=None):
