@@ -220,11 +220,7 @@ def html_to_xml(doc: str | None) -> str | None:
         return None
     if _parser is None:
         _parser = _Repair()
-    try:
-        return _parser.run(doc)
-    except Exception:
-        _parser = _Repair()
-        return "<html>" + _text(doc) + "</html>"
+    return _parser.run(doc)
 
 
 @F.pandas_udf(T.StringType())
@@ -233,6 +229,11 @@ def _repair_udf(docs: pd.Series) -> pd.Series:
                      dtype=object)
 
 
+# Marked non-deterministic so that the optimiser never copies the repair into a filter
+# above it, which would parse every page twice.
+_repair_once = _repair_udf.asNondeterministic()
+
+
 def repair_html(col):
     """Column expression: the HTML column rewritten as well-formed XML."""
-    return _repair_udf(col)
+    return _repair_once(col)

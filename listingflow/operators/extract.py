@@ -9,6 +9,7 @@ expressions, so extraction is a single narrow stage with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,23 +27,6 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a page scan at least one partition per core before parsing.
-
-    A small input stored as one file arrives as one or two partitions and one core
-    would parse every page.  Large inputs already have far more partitions than
-    cores and are left as they are, so their HTML is never shuffled.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-    except Exception:
-        pass
-    return df
-
-
 def select_html(pages: DataFrame, first: Mapping[str, str] | None = None,
                 every: Mapping[str, str] | None = None, html: str = "html",
                 well_formed: bool = False) -> DataFrame:
@@ -54,7 +38,7 @@ def select_html(pages: DataFrame, first: Mapping[str, str] | None = None,
     unless ``well_formed`` says it is already XML.
     """
     src = F.col(html) if well_formed else repair_html(F.col(html))
-    df = spread(pages).withColumn(_XML, src)
+    df = pages.withColumn(_XML, src)
     cols: dict[str, Column] = {}
     for name, path in (first or {}).items():
         cols[name] = F.get(F.xpath(F.col(_XML), F.lit(path)), 0)
@@ -92,30 +76,42 @@ def attribute_columns(attrs, label_map: Mapping[str, str] = LABEL_MAP,
     return out
 
 
-def _detail_selectors(pages: DataFrame, html: str = "html") -> DataFrame:
+@dataclass(frozen=True)
+class DetailSelectors:
+    """Where a site's detail pages hold title, price, attribute labels and values (XPath)."""
+
+    title: str = TITLE
+    price: str = PRICE
+    labels: str = ATTR_LABELS
+    values: str = ATTR_VALUES
+
+
+SELECTORS = DetailSelectors()
+
+
+def _detail_selectors(pages: DataFrame, site: DetailSelectors) -> DataFrame:
     return select_html(
         pages,
-        first={"_title": TITLE, "_price": PRICE},
-        every={"_labels": ATTR_LABELS, "_values": ATTR_VALUES},
-        html=html,
+        first={"_title": site.title, "_price": site.price},
+        every={"_labels": site.labels, "_values": site.values},
     )
 
 
-def extract_title(pages: DataFrame) -> DataFrame:
+def extract_title(pages: DataFrame, site: DetailSelectors = SELECTORS) -> DataFrame:
     """(page_id, url, Title): the heading's first direct text node, stripped, or ''."""
-    df = select_html(pages, first={"_title": TITLE})
+    df = select_html(pages, first={"_title": site.title})
     return df.select("page_id", "url", title_from(F.col("_title")).alias("Title"))
 
 
-def extract_price(pages: DataFrame) -> DataFrame:
+def extract_price(pages: DataFrame, site: DetailSelectors = SELECTORS) -> DataFrame:
     """(page_id, url, Price): the raw price string cut as the spider cuts it."""
-    df = select_html(pages, first={"_price": PRICE})
+    df = select_html(pages, first={"_price": site.price})
     return df.select("page_id", "url", cut_price(F.col("_price")).alias("Price"))
 
 
-def extract_attributes(pages: DataFrame) -> DataFrame:
+def extract_attributes(pages: DataFrame, site: DetailSelectors = SELECTORS) -> DataFrame:
     """(page_id, url, attrs, misaligned): positional label/value pairs per page."""
-    df = select_html(pages, every={"_labels": ATTR_LABELS, "_values": ATTR_VALUES})
+    df = select_html(pages, every={"_labels": site.labels, "_values": site.values})
     return df.select(
         "page_id", "url",
         pair_attributes(F.col("_labels"), F.col("_values")).alias("attrs"),
@@ -128,7 +124,7 @@ def pivot_attributes(df: DataFrame, label_map: Mapping[str, str] = LABEL_MAP) ->
     return df.withColumns(attribute_columns(F.col("attrs"), label_map))
 
 
-def listing_columns(sel: DataFrame) -> DataFrame:
+def listing_columns(sel: DataFrame, label_map: Mapping[str, str] = LABEL_MAP) -> DataFrame:
     """From selected detail columns to the thirteen record fields (plus extras kept).
 
     The label/value pairs are computed once into a column that every attribute
@@ -136,18 +132,21 @@ def listing_columns(sel: DataFrame) -> DataFrame:
     """
     paired = sel.withColumn("_attrs", pair_attributes(F.col("_labels"), F.col("_values")))
     cols = {"Title": title_from(F.col("_title")), "Price": cut_price(F.col("_price"))}
-    cols.update(attribute_columns(F.col("_attrs")))
+    cols.update(attribute_columns(F.col("_attrs"), label_map))
     cols["Link"] = F.col("url")
     return paired.withColumns(cols).drop("_attrs")
 
 
-def extract_listings(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+def extract_listings(pages: DataFrame, keep: tuple[str, ...] = ("page_id",),
+                     site: DetailSelectors = SELECTORS,
+                     label_map: Mapping[str, str] = LABEL_MAP) -> DataFrame:
     """Exactly one record per input page: the thirteen feed fields as strings.
 
-    ``keep`` names input columns carried along (``page_id`` by default).
+    ``keep`` names input columns carried along (``page_id`` by default); ``site`` and
+    ``label_map`` fit the extraction to another site's markup and labels.
     """
-    sel = _detail_selectors(pages)
-    return listing_columns(sel).select(*keep, *FIELDS)
+    sel = _detail_selectors(pages, site)
+    return listing_columns(sel, label_map).select(*keep, *FIELDS)
 
 
 def extract_page_facts(pages: DataFrame) -> DataFrame:
@@ -156,7 +155,7 @@ def extract_page_facts(pages: DataFrame) -> DataFrame:
     Keeps the input's non-HTML columns and adds the record fields, the label and
     value lists and the attribute pairs.
     """
-    sel = _detail_selectors(pages)
+    sel = _detail_selectors(pages, SELECTORS)
     out = listing_columns(sel).withColumns({
         "labels": F.col("_labels"),
         "n_labels": F.size("_labels"),

@@ -2,6 +2,7 @@
 
 import re
 
+from listingflow.plans import crawl as C
 from listingflow.plans import market as M
 from listingflow.plans import pages as P
 
@@ -19,7 +20,8 @@ def test_feed_summary_scans_only_its_columns(spark, sf01):
 
 
 def test_page_jobs_repair_each_page_once(spark, sf01):
-    for job in (P.extract_listings, P.market_minimum_slice, P.extraction_quality_by_run):
+    for job in (P.extract_listings, P.market_minimum_slice, P.extraction_quality_by_run, P.listing_price_index,
+                C.extract_links, C.absolute_url, C.filter_domains, C.offsite_link_hosts):
         text = plan(job(spark, sf01))
         assert text.count("ArrowEvalPython") == 1, job.__name__
         assert "BatchEvalPython" not in text, job.__name__
