@@ -89,26 +89,25 @@ def current_copies(pages: DataFrame) -> DataFrame:
     return first_per_key(ok, "url", "page_id")
 
 
-def index_facts(pages: DataFrame, base=ORIGIN, domains=None) -> DataFrame:
-    """Per URL whose current copy is an index page: its successor and detail targets.
+def page_facts(pages: DataFrame, base=ORIGIN, domains=None, next_path: str = NEXT,
+               links_path: str = LINKS, marker: str = NEXT_MARKER) -> DataFrame:
+    """Per URL its current copy, with the successor and detail targets if that is an index page.
 
     Columns: url, page_id, next_href, next_url, targets (allowed link targets in
-    document order).  Only index rows are parsed; results join the current copies
-    by page_id as small rows.
+    document order).  A copy counts as an index page unless its kind says 'detail'.  One
+    scan serves all URLs; only index pages are parsed, and only small rows are shuffled.
     """
-    src = index_input(pages).select("page_id", "url", "html")
-    sel = select_html(src, first={"next_href": NEXT}, every={"_hrefs": LINKS})
+    index = ~F.col("kind").eqNullSafe("detail")
+    src = ok_pages(pages).select("url", "page_id", F.when(index, F.col("html")).alias("html"))
+    sel = select_html(src, first={"next_href": next_path}, every={"_hrefs": links_path})
     targets = F.transform("_hrefs", lambda h: absolute_url(h, base))
     if domains is not None:
         targets = F.filter(targets, lambda t: F.coalesce(
             host_allowed(url_host(t), domains), F.lit(False)))
-    facts = sel.select(
-        "page_id", "next_href",
-        next_url_of(F.col("next_href"), base).alias("next_url"),
-        targets.alias("targets"),
-    ).dropDuplicates(["page_id"])
-    cur = current_copies(pages).select("url", "page_id")
-    return cur.join(facts, "page_id")
+    facts = sel.select("url", "page_id", "next_href",
+                       next_url_of(F.col("next_href"), base, marker).alias("next_url"),
+                       targets.alias("targets"))
+    return first_per_key(facts, "url", "page_id")
 
 
 def _stable(df: DataFrame) -> DataFrame:
@@ -176,10 +175,13 @@ def chain_walk(succ: DataFrame, starts: DataFrame, per_start: bool) -> DataFrame
         before = after
 
 
-def pagination_graph(pages: DataFrame, base=ORIGIN, domains=None):
-    """(facts, succ, stored): index facts, successor edges between stored pages, stored URLs."""
-    facts = _stable(index_facts(pages, base, domains))
-    stored = current_copies(pages).select("url")
+def pagination_graph(pages: DataFrame, base=ORIGIN, domains=None, **site):
+    """(facts, succ, stored): page facts, successor edges between stored pages, stored URLs.
+
+    The facts are written once; everything that follows reads that small table.
+    """
+    facts = _stable(page_facts(pages, base, domains, **site))
+    stored = facts.select("url")
     succ = (facts.filter(F.col("next_url").isNotNull())
             .join(stored.withColumnRenamed("url", "next_url"), "next_url", "left_semi")
             .select(F.col("url").alias("src"), F.col("next_url").alias("dst")))
@@ -187,14 +189,15 @@ def pagination_graph(pages: DataFrame, base=ORIGIN, domains=None):
 
 
 def reachable_pages(pages: DataFrame, start_urls: DataFrame, domains,
-                    base=ORIGIN) -> DataFrame:
+                    base=ORIGIN, **site) -> DataFrame:
     """(url, kind, hop): stored pages a crawl from the start URLs would visit.
 
     Index pages are the pagination chains from every start URL with a stored
     copy; detail pages are the stored targets of their listing links.  ``hop``
-    is the fewest links from a start; ``kind`` is 'index' if reached as one.
+    is the fewest links from a start; ``kind`` is 'index' if reached as one.  ``site`` may
+    name other paths for pagination and listing links, as in ``page_facts``.
     """
-    facts, succ, stored = pagination_graph(pages, base, domains)
+    facts, succ, stored = pagination_graph(pages, base, domains, **site)
     starts = start_urls.select("start").distinct().join(
         stored.withColumnRenamed("url", "start"), "start", "left_semi")
     index = chain_walk(succ, starts, per_start=False)

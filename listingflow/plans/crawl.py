@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.functions.urls import url_host
+from listingflow.functions.urls import host_allowed, url_host
 from listingflow.operators import extract as X
 from listingflow.operators import links as L
 from listingflow.operators import records as R
@@ -49,11 +49,8 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def offsite_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link targets outside the allowed domains, counted by host."""
     domains = allowed_domains(runs_at(spark, data_dir))
-    rows = absolute_url(spark, data_dir)
-    kept = rows.select("page_id", "pos").join(L.filter_domains(rows, domains)
-                                              .select("page_id", "pos"), ["page_id", "pos"],
-                                              "left_semi")
-    dropped = rows.join(kept, ["page_id", "pos"], "left_anti")
+    allowed = host_allowed(url_host(F.col("target")), domains)
+    dropped = absolute_url(spark, data_dir).filter(~F.coalesce(allowed, F.lit(False)))
     return dropped.groupBy(url_host("target").alias("host")).agg(
         F.count(F.lit(1)).alias("n_links"), F.count_distinct("page_id").alias("n_pages"))
 
@@ -87,9 +84,8 @@ def pagination_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index pages whose next link is rejected, unstored, or points backwards."""
     pages = pages_at(spark, data_dir)
     index_urls = pages.filter(F.col("kind") == "index").select("url").distinct()
-    cur = L.current_copies(pages)
-    nxt = L.next_page(L.index_input(pages), ORIGIN).drop("url")
-    heads = (cur.join(index_urls, "url", "left_semi").join(nxt, "page_id")
+    cur = write_table(L.page_facts(pages, ORIGIN).drop("targets"), "page_facts")
+    heads = (cur.join(index_urls, "url", "left_semi")
              .join(cur.select(F.col("url").alias("next_url"), F.lit(True).alias("_stored")),
                    "next_url", "left"))
     defect = (F.when(F.col("next_href").isNotNull() & F.col("next_url").isNull(),
@@ -149,12 +145,13 @@ def crawl_records(pages: DataFrame, runs: DataFrame, base: str = ORIGIN) -> Data
     return recs.select(*FIELDS)
 
 
-def crawl_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_to_feed(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
     """Walk every section from its start URL, extract each reached listing once,
-    and append the records to a new CSV feed folder.  Returns the records."""
+    and append the records to the CSV feed folder ``feed``, by default a new one.
+    Returns the records."""
     records = write_table(crawl_records(pages_at(spark, data_dir), runs_at(spark, data_dir)),
                           "crawl_records")
-    write_listings_csv(records, new_path(spark, "crawl_feed"))
+    write_listings_csv(records, feed or new_path(spark, "crawl_feed"))
     return records
 
 

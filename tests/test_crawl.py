@@ -55,7 +55,7 @@ def bfs(current, domains, starts):
     while q:
         u = q.popleft()
         pid, k, body = current[u]
-        if k != "index":
+        if k == "detail":
             continue
         hrefs, nxt = index_links(body)
         for h in hrefs:

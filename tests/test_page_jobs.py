@@ -239,7 +239,7 @@ def test_pagination_defects(spark, d):
     exp = {}
     for url in {r["url"] for r in rows if r["kind"] == "index"}:
         cur = current.get(url)
-        if cur is None or cur["kind"] != "index":
+        if cur is None or cur["kind"] == "detail":
             continue
         href = index_links(cur["html"])[1]
         nxt = ORIGIN + href if href is not None and "page" in href else None
@@ -306,7 +306,7 @@ def test_pagination_chain_positions(spark, d):
         while True:
             chain.append(url)
             cur = current[url]
-            href = index_links(cur["html"])[1] if cur["kind"] == "index" else None
+            href = index_links(cur["html"])[1] if cur["kind"] != "detail" else None
             nxt = ORIGIN + href if href is not None and "page" in href else None
             if nxt is None:
                 end = "end"
