@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizer, IndexToString, OneHotEncoder, RegexTokenizer, SQLTransformer,
+    HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, SQLTransformer,
     StringIndexer, VectorAssembler,
 )
 from pyspark.ml.regression import LinearRegression
@@ -40,12 +40,12 @@ def price_pipeline() -> Pipeline:
                           outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="log_price",
                           predictionCol="log_pred", regParam=0.01, elasticNetParam=0.0,
-                          solver="normal")
+                          solver="l-bfgs")
     return Pipeline(stages=[*idx, ohe, vec, lr])
 
 
 def _price_rows(df: DataFrame) -> DataFrame:
-    rows = df.filter(F.col("price").isNotNull() & (F.col("price") > 0)
+    rows = df.filter(F.col("price").isNotNull()
                      & F.col("make").isNotNull() & F.col("model").isNotNull()
                      & F.col("used_since").isNotNull() & F.col("km").isNotNull())
     return rows.select(
@@ -59,14 +59,16 @@ def _price_rows(df: DataFrame) -> DataFrame:
 def fit_price_model(listings: DataFrame):
     """(fitted pipeline, held-out rows) from typed current listings."""
     rows = _price_rows(listings)
-    train = rows.filter(~held_out())
+    train = rows.filter(~held_out() & (F.col("price") > 0))
     return price_pipeline().fit(train), rows.filter(held_out())
 
 
-def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted price of every held-out current listing, from a model fit on the rest."""
+def price_model(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """Predicted price of every held-out current listing, from a model fit on the rest.
+
+    The model is saved to ``save_to``, by default a new folder."""
     model, test = fit_price_model(current(spark, data_dir))
-    model.write().save(new_path(spark, "price_model"))
+    model.write().save(save_to or new_path(spark, "price_model"))
     scored = model.transform(test)
     return scored.select("link", "price", F.exp("log_pred").alias("predicted"))
 
@@ -75,27 +77,30 @@ def title_pipeline() -> Pipeline:
     """Multinomial naive Bayes over the title's words; label = the brand as written.
 
     The first word also counts as a token of its own, since titles lead with the brand.
+    Words are hashed, so none is left out however many there are.
     """
     first_word = SQLTransformer(statement=(
         "SELECT *, concat(array(concat('^', coalesce(try_element_at(words, 1), ''))), words)"
         " AS tokens FROM __THIS__"))
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="title", outputCol="words", pattern=r"\W+", toLowercase=True),
+        RegexTokenizer(inputCol="title", outputCol="words", pattern=r"(?U)\W+", toLowercase=True),
         first_word,
-        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
         StringIndexer(inputCol="make", outputCol="label", handleInvalid="keep"),
         NaiveBayes(featuresCol="tf", labelCol="label", modelType="multinomial", smoothing=0.1),
     ])
 
 
-def make_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted brand of every current listing with a title, trained on known brands."""
+def make_from_title(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """Predicted brand of every current listing with a title, trained on known brands.
+
+    The model is saved to ``save_to``, by default a new folder."""
     rows = current(spark, data_dir).filter(F.col("title").isNotNull()).select(
         "link", "make", "title",
         (F.col("make").isNotNull() & held_out()).alias("held_out"))
     train = rows.filter(F.col("make").isNotNull() & ~F.col("held_out"))
     model = title_pipeline().fit(train)
-    model.write().save(new_path(spark, "make_model"))
+    model.write().save(save_to or new_path(spark, "make_model"))
     labels = model.stages[3].labels
     to_make = IndexToString(inputCol="prediction", outputCol="predicted_make", labels=labels)
     scored = to_make.transform(model.transform(rows))
