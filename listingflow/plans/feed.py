@@ -140,66 +140,53 @@ def feed_rerun_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("feed_file", "segment", "run_id", "n_records", "n_new", "n_repeat", "n_changed"))
 
 
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key the record with the highest line_id, and the sum of ``n_lines``."""
+    rest = [c for c in ("line_id", *(c for c in RECORD if c != "line_id")) if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_r"), F.sum("n_lines").alias("n_lines"))
+    return best.select(*keys, "_r.*", "n_lines")
+
+
 def upsert_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of lines into the latest-record-per-Link state.
+    """Upsert a batch of lines into the newest record and line count per feed file and Link.
 
-    The batch is reduced to its newest line and line count per Link.  A Link's
-    state row is replaced when the batch holds a newer line; a batch none of whose
-    lines is newer than the state (for example one applied before) changes nothing.
+    Lines of a feed file are applied in order, so those at or before a Link's line in the
+    state have been applied already and are skipped: a batch applied again changes nothing.
+    Feed files may overlap in time.
     """
-    b = R.last_per_key(batch.select(*RECORD), "Link", "line_id").join(
-        batch.groupBy("Link").agg(F.count(F.lit(1)).alias("n_lines")), "Link")
-    if state is None:
-        return b
-    s = state.alias("s")
-    n = b.alias("b")
-    j = s.join(n, "Link", "full_outer")
-    newer = F.col("b.line_id").isNotNull() & (
-        F.col("s.line_id").isNull() | (F.col("b.line_id") > F.col("s.line_id")))
-    cols = [F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-            for c in RECORD if c != "Link"]
-    count = (F.coalesce(F.col("s.n_lines"), F.lit(0))
-             + F.when(newer, F.col("b.n_lines")).otherwise(F.lit(0))).alias("n_lines")
-    return j.select("Link", *cols, count)
-
-
-def _batches(lines: DataFrame) -> list[str]:
-    """Feed files in order of their first line: one merge batch each (few per feed)."""
-    firsts = lines.groupBy("feed_file").agg(F.min("line_id").alias("first"))
-    return [r["feed_file"] for r in firsts.orderBy("first").collect()]
+    keys = ["feed_file", "Link"]
+    lines = batch.select("feed_file", *RECORD)
+    if state is not None:
+        known = state.select(*keys, F.col("line_id").alias("_known"))
+        lines = lines.join(known, keys, "left").filter(
+            F.col("_known").isNull() | (F.col("line_id") > F.col("_known"))).drop("_known")
+    rows = lines.withColumn("n_lines", F.lit(1).cast("bigint"))
+    return _newest(rows if state is None else state.unionByName(rows), keys)
 
 
 def latest_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the valid lines file by file into a state table keyed by Link."""
-    lines = valid_lines(spark, data_dir).select("feed_file", *RECORD)
-    state = None
-    for f in _batches(lines):
-        state = write_table(upsert_latest(state, lines.filter(F.col("feed_file") == f)),
-                            "listing_state")
-    if state is None:
-        state = upsert_latest(None, lines)
-    typed = R.type_listings(state, keep=("line_id", "n_lines"))
-    return typed
+    """Upsert the valid lines into a state table and give each Link's newest record."""
+    state = write_table(upsert_latest(None, valid_lines(spark, data_dir)), "listing_state")
+    return R.type_listings(_newest(state, ["Link"]), keep=("line_id", "n_lines"))
 
 
 def merge_insert_only(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Insert, per Link absent from ``table``, the batch line with the lowest line_id."""
-    first = R.first_per_key(batch.select(*RECORD), "Link", "line_id")
+    """Insert each Link that ``table`` lacks, as the first feed file of the batch has it.
+
+    Feed files count in the order of their first line; within a file the lowest line_id wins.
+    """
+    lines = batch.select("feed_file", *RECORD)
+    files = lines.groupBy("feed_file").agg(F.min("line_id").alias("_file"))
+    ordered = lines.join(files, "feed_file").withColumn("_order", F.struct("_file", "line_id"))
+    first = R.first_per_key(ordered.select("_order", *RECORD), "Link", "_order").select(*RECORD)
     if table is None:
         return first
     return table.unionByName(first.join(table.select("Link"), "Link", "left_anti"))
 
 
 def listing_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert-only merge of the validated feed, file by file, into a listings table."""
-    lines = valid_lines(spark, data_dir).select("feed_file", *RECORD)
-    table = None
-    for f in _batches(lines):
-        table = write_table(merge_insert_only(table, lines.filter(F.col("feed_file") == f)),
-                            "listing_table")
-    if table is None:
-        table = merge_insert_only(None, lines)
-    return table.select(*RECORD)
+    """Insert-only merge of the validated feed files into a listings table."""
+    return write_table(merge_insert_only(None, valid_lines(spark, data_dir)), "listing_table").select(*RECORD)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
