@@ -16,7 +16,7 @@ from listingflow.operators import records as R
 from listingflow.operators.links import detail_input, first_copies
 from listingflow.operators.sequence import running_max_before
 from listingflow.schema import ATTR_LABELS, FIELDS, LABEL_MAP, TITLE
-from listingflow.session import write_table
+from listingflow.session import new_path, write_table
 from listingflow.sources.tables import pages_at, runs_at
 
 
@@ -29,23 +29,21 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages_at(spark, data_dir)
 
 
-def validate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split stored responses into usable pages and a quarantine with a reason.
 
-    Writes the usable pages (with HTML) and the quarantined responses to two
-    tables; returns (page_id, valid, reason) per distinct page_id.
+    Writes all responses with their HTML to the folder ``output``, by default a new one:
+    usable pages under ``valid=true``, the quarantine under ``valid=false``.  Returns
+    (page_id, valid, reason) per distinct page_id.
     """
-    pages = pages_at(spark, data_dir)
     runs = runs_at(spark, data_dir).select("run_id", "allowed_domains")
-    checked = (pages.join(runs, "run_id", "left")
-               .withColumn("reason", R.page_reason(F.col("allowed_domains")))
-               .withColumn("valid", F.col("reason").isNull())
-               .drop("allowed_domains"))
-    verdicts = write_table(checked.drop("html").dropDuplicates(["page_id"]), "page_verdicts")
-    write_table(checked.filter("valid").drop("valid", "reason").dropDuplicates(["page_id"]),
-                "pages_valid")
-    write_table(verdicts.filter(~F.col("valid")), "pages_quarantine")
-    return verdicts.select("page_id", "valid", "reason")
+    checked = pages_at(spark, data_dir).join(runs, "run_id", "left")
+    path = output or new_path(spark, "checked_pages")
+    (checked.withColumn("reason", R.page_reason(F.col("allowed_domains")))
+     .withColumn("valid", F.col("reason").isNull()).drop("allowed_domains")
+     .write.partitionBy("valid").parquet(path))
+    return spark.read.parquet(path).select(
+        "page_id", F.col("valid").cast("boolean").alias("valid"), "reason").dropDuplicates(["page_id"])
 
 
 def select_html(spark: SparkSession, data_dir: str) -> DataFrame:
