@@ -1,7 +1,7 @@
 import pytest
 
 from listingflow.plans import feed as P
-from conftest import assert_same
+from reference_rows import assert_same
 
 CASES = [
     (P.validate_feed_rows, P.VALIDATE_FEED_ROWS_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from listingflow.plans import market as P
-from conftest import assert_same
+from reference_rows import assert_same
 
 CASES = [
     (P.summary_by_make, P.SUMMARY_BY_MAKE_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from listingflow.plans import pages as P
-from conftest import assert_same
+from reference_rows import assert_same
 
 CASES = [
     (P.run_summary, P.RUN_SUMMARY_SQL),
