@@ -28,6 +28,8 @@ WINDOW = 35
 SEED = 8
 RUN = 64
 BLOCK_WINDOWS = 1 << 20
+# Bytes of a window's hash that travel; its block's name adds 8 more to what tells windows apart.
+HASH_BYTES = 6
 
 
 def _runs(words: Words, window: int):
@@ -51,6 +53,16 @@ def _runs(words: Words, window: int):
     return at[head], whole[head] - words.first[at[head]], name[head], ids, kept, bounds
 
 
+def _shorten(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].ravel()
+
+
+def _lengthen(data: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(data) // HASH_BYTES, 8), dtype=np.uint8)
+    out[:, :HASH_BYTES] = data.reshape(-1, HASH_BYTES)
+    return out.view("<u8").ravel()
+
+
 def _places(window: int):
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -78,7 +90,7 @@ def _passages(window: int):
             take = np.repeat(bounds[first] - ends[:-1], size) + np.arange(ends[-1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(name[first].view(np.int64)), pa.array(ids[first].view(np.int64)),
-                 pa.array(count > 1), binary_array(hashes[take], ends)],
+                 pa.array(count > 1), binary_array(_shorten(hashes[take]), ends * HASH_BYTES)],
                 ["block", "run", "many", "windows"])
     return passages
 
@@ -132,7 +144,7 @@ def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parse(batch: pa.Table) -> Iterator[pa.RecordBatch]:
         block, run, many = (batch.column(c).to_numpy() for c in ("block", "run", "many"))
         data, bounds = flat(batch.column("windows"))
-        windows, bounds = np.frombuffer(data.tobytes(), dtype=np.uint64), bounds // 8
+        windows, bounds = _lengthen(data), bounds // HASH_BYTES
         new = np.ones(len(run), dtype=bool)
         new[1:] = (run[1:] != run[:-1]) | (block[1:] != block[:-1])
         first = np.flatnonzero(new)
@@ -163,7 +175,7 @@ def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 cut = 0
         held.append(batch.slice(cut))
-        size += flat(held[-1].column("windows"))[1][-1] // 8
+        size += flat(held[-1].column("windows"))[1][-1] // HASH_BYTES
     if held:
         yield from parse(pa.Table.from_batches(held))
 
