@@ -19,7 +19,7 @@ from listingflow.llm.pretokens import Pretokens, WordCache, spread
 from listingflow.llm.sequences import pieces
 from listingflow.llm.tables import table
 from listingflow.llm.vocabulary import read_file, spell, vocabulary_file
-from listingflow.session import new_path
+from listingflow.session import new_path, write_table
 
 END_ID = 2
 ORC_OPTIONS = {
@@ -83,8 +83,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it.  Only one row per file is summed
     in one place; positions within a file are summed file by file.
     """
-    docs = read_token_ids(spark, path).select("doc_id", "ids", F.col("_metadata.file_path").alias("file")).mapInArrow(
-        _digest, "doc_id long, file string, n_tokens long, ids_crc32 long")
+    docs = write_table(read_token_ids(spark, path).select(
+        "doc_id", "ids", F.col("_metadata.file_path").alias("file")).mapInArrow(
+        _digest, "doc_id long, file string, n_tokens long, ids_crc32 long"), "token-index")
     files = docs.groupBy("file").agg(F.min("doc_id").alias("low"), F.sum("n_tokens").alias("size"))
     before = Window.orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
