@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.components import connected_components
+from listingflow.llm.components import connected_components, lowest_linked
 from listingflow.llm.tables import table
 from listingflow.session import write_table
 
@@ -97,16 +97,9 @@ def _links(threshold: float):
         n = np.zeros(len(all_ids), dtype=np.int64)
         np.add.at(n, a, members["copies"].to_numpy()[j])
         np.add.at(n, b, queries["copies"].to_numpy()[i])
-        low = np.arange(len(all_ids))
-        while True:  # what is connected inside the block leaves it as one link per vector
-            new = low.copy()
-            np.minimum.at(new, a, low[b])
-            np.minimum.at(new, b, low[a])
-            new = new[new]
-            if (new == low).all():
-                break
-            low = new
-        return pd.DataFrame({"a": all_ids, "b": all_ids[low], "n": n})
+        # What is connected inside the block leaves it as one link per vector.
+        _, low = lowest_linked(ids[i], other[j])
+        return pd.DataFrame({"a": all_ids, "b": low, "n": n})
     return links
 
 
