@@ -23,7 +23,7 @@ from listingflow.llm.tables import table
 LENGTH = 100
 SEED = 24
 RUN = 64
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def _runs(column, length: int):
