@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from listingflow.llm.byte_bpe import decode_ids, encode_documents
 from listingflow.llm.decontamination import benchmark_matches
-from listingflow.llm.jaccard_join import similar_documents
+from listingflow.llm.jaccard_join import similar_groups
 from listingflow.llm.personal_data import find_personal_data, learn_secrets, redact
 from listingflow.llm.tables import table
 from listingflow.llm.toxicity import drop_toxic, learn_toxicity
@@ -25,7 +25,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 % of its five-word shingles."""
-    groups = similar_documents(docs, size=5, percent=80)
+    groups = similar_groups(docs, size=5, percent=80)
     return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -25,6 +25,7 @@ from listingflow.session import write_table
 COUNT_BITS = 16
 _CELLS = 256
 _SKETCH = ["p0", "p1", "p2", "p3"]
+_KEY = ["n", "own", *_SKETCH]
 
 
 def gram_sets(column, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,32 +120,42 @@ def _verify(percent: int):
     return verify
 
 
+def _alike(percent: int) -> str:
+    """Condition that lengths and sketches of the sets ``a`` and ``b`` allow enough shared grams."""
+    apart = " + ".join(f"bit_count(a.{p} ^ b.{p})" for p in _SKETCH)
+    return f"""100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
+        and {apart} <= a.n + b.n - 2 * ({_needed(percent)})"""
+
+
+def _needed(percent: int) -> str:
+    return f"((a.n + b.n) * {percent} + {percent + 99}) div {100 + percent}"
+
+
+def _first_shared(percent: int) -> str:
+    """Condition that ``a`` and ``b`` may share this gram first, and enough from there on."""
+    return f"""a.gram = b.gram and a.before <> b.before
+        and least(a.n - a.at, b.n - b.at) >= {_needed(percent)} and {_alike(percent)}"""
+
+
+def _spelled(sets: DataFrame) -> DataFrame:
+    return sets.mapInArrow(
+        _spell, "gram long, at int, before int, doc_id long, n long, p0 long, p1 long, p2 long, p3 long")
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """(a, b) with a < b: pairs of sets that no filter can tell apart."""
-    grams = sets.mapInArrow(
-        _spell, "gram long, at int, before int, doc_id long, n long, p0 long, p1 long, p2 long, p3 long")
-    a, b = grams.alias("a"), grams.alias("b")
-    # At their first shared gram, two sets share at most what follows it in either.
-    needed = f"((a.n + b.n) * {percent} + {percent + 99}) div {100 + percent}"
-    apart = " + ".join(f"bit_count(a.{p} ^ b.{p})" for p in _SKETCH)
-    return a.join(b, F.expr(f"""a.gram = b.gram and a.doc_id < b.doc_id and a.before <> b.before
-        and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
-        and least(a.n - a.at, b.n - b.at) >= {needed}
-        and {apart} <= a.n + b.n - 2 * ({needed})""")).select(
+    grams = _spelled(sets)
+    return grams.alias("a").join(grams.alias("b"), F.expr(
+        f"a.doc_id < b.doc_id and {_first_shared(percent)}")).select(
         F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
-def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for every document.
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    Texts are lower-cased (A-Z) and cut at ASCII white space; two documents are linked when
-    their sets of ``size``-word grams share at least ``percent`` percent of their union.
-    ``component_id`` is the smallest ``doc_id`` reachable over links, itself included, and
-    ``n_links`` the number of other documents linked directly.  Null, empty and blank texts
-    have no grams and no links.  Rows without ``doc_id`` are left out, repeated rows count
-    once, and of different texts under one ``doc_id`` each keeps a row.
-    """
-    docs = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+def _distinct_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents with the key of their set, one row per different set, and the prefixes of these."""
     counts = docs.mapInArrow(_count(size), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     frequency = np.zeros(1 << COUNT_BITS, dtype=np.int64)
     for cell, n in counts.collect():
@@ -152,32 +163,93 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     sets = write_table(docs.mapInArrow(
         _describe(size, percent, frequency),
         "doc_id long, n long, own long, p0 long, p1 long, p2 long, p3 long, prefix binary"), "sets")
-    key = ["n", "own", *_SKETCH]
-    ids = sets.select("doc_id", *key).distinct()
-    classes = write_table(ids.filter("n > 0").groupBy(*key).agg(
+    ids = sets.select("doc_id", *_KEY).distinct()
+    classes = write_table(ids.filter("n > 0").groupBy(*_KEY).agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
-    chosen = sets.join(classes.select(F.col("first").alias("doc_id"), *key), ["doc_id", *key], "left_semi")
-    pairs = write_table(_candidates(chosen, percent), "candidates")
+    chosen = sets.join(classes.select(F.col("first").alias("doc_id"), *_KEY), ["doc_id", *_KEY], "left_semi")
+    return ids, classes, chosen
+
 
+def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are alike enough, as a stored table."""
+    pairs = write_table(pairs, "candidates")
     ends = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     grams = write_table(docs.join(ends, "doc_id", "left_semi").mapInArrow(
         _sets(size), "doc_id long, grams binary"), "grams")
-    links = write_table(
+    return write_table(
         pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
         .mapInArrow(_verify(percent), "a long, b long"), "links")
 
+
+def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id, n_links) for every document.
+
+    Texts are lower-cased (A-Z) and cut at ASCII white space; two documents are linked when
+    their sets of ``size``-word grams share at least ``percent`` percent of their union.
+    ``component_id`` is the smallest ``doc_id`` reachable over links, itself included, and
+    ``n_links`` the number of other documents linked directly.  Null, empty and blank texts
+    have no grams and no links.  Rows without ``doc_id`` are left out, repeated rows count
+    once, and of different texts under one ``doc_id`` each keeps a row.
+
+    Counting links takes every linked pair of different sets; ``similar_groups`` finds the same
+    groups without that.
+    """
+    docs = _texts(documents)
+    ids, classes, chosen = _distinct_sets(docs, size, percent)
+    links = _links(docs, _candidates(chosen, percent), size, percent)
     groups = connected_components(links).withColumnRenamed("id", "first")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     near = both.join(classes.select(F.col("first").alias("b"), "copies"), "b").groupBy(
         F.col("a").alias("first")).agg(F.sum("copies").alias("near"))
     classes = classes.join(groups, "first", "left").join(near, "first", "left").select(
-        *key, F.coalesce("component_id", "first").alias("component_id"),
+        *_KEY, F.coalesce("component_id", "first").alias("component_id"),
         (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
-    return ids.join(classes, key, "left").select(
+    return ids.join(classes, _KEY, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
+def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(a, b): candidate pairs of sets that are not in one group yet.
+
+    One end of such a pair lies outside the gram's largest group, so only these rows are
+    joined with the rest, and a gram that stands in a single group is joined with nothing.
+    """
+    rows = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "doc_id"))
+    largest = rows.groupBy("gram", "component_id").count().groupBy("gram").agg(
+        F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+    outside = rows.join(largest, "gram").filter("component_id <> largest")
+    return outside.alias("a").join(rows.alias("b"), F.expr(f"""{_first_shared(percent)}
+        and a.component_id <> b.component_id and (b.component_id = a.largest or a.doc_id < b.doc_id)""")).select(
+        F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+
+def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document, as ``similar_documents`` has them.
+
+    Sets are first compared with the first set that has the same prefix gram, which joins most
+    of a large group at the cost of its size.  Then the prefix join looks for links between
+    the groups so found; links within a group would not change it.
+    """
+    docs = _texts(documents)
+    ids, classes, chosen = _distinct_sets(docs, size, percent)
+    grams = _spelled(chosen)
+    heads = grams.groupBy("gram").agg(
+        F.min(F.struct("doc_id", "n", *_SKETCH)).alias("a"), F.count("*").alias("sets")).filter("sets > 1")
+    shared = write_table(grams.join(heads.select("gram", "a"), "gram"), "shared_grams")
+    near = shared.select("a", F.struct("doc_id", "n", *_SKETCH).alias("b")).filter(
+        f"a.doc_id <> b.doc_id and {_alike(percent)}").select(
+        F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    groups = connected_components(_links(docs, near, size, percent))
+    across = _links(docs, _across(shared.drop("a"), groups, percent), size, percent)
+    groups = connected_components(across.unionByName(groups.toDF("a", "b"))).withColumnRenamed("id", "first")
+    classes = classes.join(groups, "first", "left").select(
+        *_KEY, F.coalesce("component_id", "first").alias("component_id"))
+    return ids.join(classes, _KEY, "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return similar_documents(table(spark, data_dir, "documents"), size=3, percent=90)

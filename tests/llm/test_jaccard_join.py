@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from listingflow.llm.jaccard_join import similar_documents
+from listingflow.llm.jaccard_join import similar_documents, similar_groups
 
 
 def expected(texts, size, percent):
@@ -30,6 +30,10 @@ def found(df):
     return {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in df.collect()}
 
 
+def groups(df):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in df.collect()}
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_same_as_all_pairs(documents, texts, size, percent):
     random.seed(7)
@@ -40,10 +44,25 @@ def test_same_as_all_pairs(documents, texts, size, percent):
             for _ in range(random.randrange(0, 1 + length // 20 + 1)):
                 copy[random.randrange(length)] = f"e{random.randrange(1000)}"
             texts.append(" ".join(copy))
-    assert found(similar_documents(documents(texts), size, percent)) == expected(texts, size, percent)
+    right = expected(texts, size, percent)
+    assert found(similar_documents(documents(texts), size, percent)) == right
+    assert groups(similar_groups(documents(texts), size, percent)) == {i: x[:2] for i, x in right.items()}
+
+
+def test_groups_that_hang_together_by_chains(documents):
+    """Each text shares enough words with its neighbours only, so no text is like all of its group."""
+    words = [f"v{i}" for i in range(400)]
+    texts = [" ".join(words[i:i + 100]) for i in range(0, 300, 4)]
+    random.seed(3)
+    random.shuffle(texts)
+    right = {i: x[:2] for i, x in expected(texts, 5, 80).items()}
+    assert {x[1] for x in right.values()} == {0}
+    assert groups(similar_groups(documents(texts))) == right
 
 
 def test_empty_table_nulls_and_repeated_rows(spark, documents):
     assert found(similar_documents(documents([]))) == {}
     rows = spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b"), (5, None)], "doc_id long, text string")
     assert sorted(map(tuple, similar_documents(rows).collect())) == [(3, 1, 3, 0), (5, 0, 5, 0)]
+    assert groups(similar_groups(documents([]))) == {}
+    assert sorted(map(tuple, similar_groups(rows).collect())) == [(3, 1, 3), (5, 0, 5)]
