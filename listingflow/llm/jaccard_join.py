@@ -209,7 +209,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
-def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _across(shared: DataFrame, sketches: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """(a, b): candidate pairs of sets that are not in one group yet.
 
     One end of such a pair lies outside the gram's largest group, so only these rows are
@@ -218,9 +218,10 @@ def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     rows = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id"))
     largest = rows.groupBy("gram", "component_id").count().groupBy("gram").agg(
-        F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-    outside = rows.join(largest, "gram").filter("component_id <> largest")
-    return outside.alias("a").join(rows.alias("b"), F.expr(f"""{_first_shared(percent)}
+        F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
+        F.count("*").alias("groups")).filter("groups > 1").drop("groups")
+    rows = rows.join(largest, "gram").join(sketches, ["doc_id", "n"])
+    return rows.filter("component_id <> largest").alias("a").join(rows.alias("b"), F.expr(f"""{_first_shared(percent)}
         and a.component_id <> b.component_id and (b.component_id = a.largest or a.doc_id < b.doc_id)""")).select(
         F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
 
@@ -234,15 +235,17 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     """
     docs = _texts(documents)
     ids, classes, chosen = _distinct_sets(docs, size, percent)
-    grams = _spelled(chosen)
-    heads = grams.groupBy("gram").agg(
-        F.min(F.struct("doc_id", "n", *_SKETCH)).alias("a"), F.count("*").alias("sets")).filter("sets > 1")
-    shared = write_table(grams.join(heads.select("gram", "a"), "gram"), "shared_grams")
-    near = shared.select("a", F.struct("doc_id", "n", *_SKETCH).alias("b")).filter(
-        f"a.doc_id <> b.doc_id and {_alike(percent)}").select(
-        F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    # Sketches are long, so they join only the rows that need them.
+    sketches = chosen.select("doc_id", "n", *_SKETCH)
+    grams = _spelled(chosen).drop(*_SKETCH)
+    heads = grams.groupBy("gram").agg(F.min("doc_id").alias("head"), F.count("*").alias("sets")).filter("sets > 1")
+    shared = write_table(grams.join(heads.drop("sets"), "gram"), "shared_grams")
+    near = shared.filter("doc_id <> head").select("doc_id", "head").distinct()
+    near = near.join(sketches.alias("b"), "doc_id").join(
+        sketches.alias("a"), F.expr(f"head = a.doc_id and {_alike(percent)}")).select(
+        F.col("head").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     groups = connected_components(_links(docs, near, size, percent))
-    across = _links(docs, _across(shared.drop("a"), groups, percent), size, percent)
+    across = _links(docs, _across(shared.drop("head"), sketches, groups, percent), size, percent)
     groups = connected_components(across.unionByName(groups.toDF("a", "b"))).withColumnRenamed("id", "first")
     classes = classes.join(groups, "first", "left").select(
         *_KEY, F.coalesce("component_id", "first").alias("component_id"))
