@@ -22,8 +22,8 @@ from listingflow.llm.tables import table
 from listingflow.llm.vocabulary import ranks, read_file, vocabulary_file
 
 BLOCK_BYTES = 16 << 20
-_WORDS = "block string, code int, word string"
-_BLOCKS = "block string, code int, data binary"
+_WORDS = "block long, code int, word string"
+_BLOCKS = "block long, code int, data binary"
 
 
 class _Block:
@@ -51,13 +51,13 @@ class _Block:
         self.sizes.append(np.diff(tokens.bounds))
         self.size += piece.column("text").nbytes
 
-    def name(self) -> str:
+    def name(self) -> int:
         """A name that rests on the block's content alone, so a repeated scan gives it again."""
         parts = [np.concatenate(x).tobytes() for x in (self.docs, self.sizes, self.order)]
-        digest = hashlib.blake2b(digest_size=12)
+        digest = hashlib.blake2b(digest_size=8)
         for part in (*parts, "\0".join(self.words).encode()):
             digest.update(part)
-        return digest.hexdigest()
+        return int.from_bytes(digest.digest(), "little", signed=True)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
@@ -75,7 +75,7 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
         n = len(block.words)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([block.name()] * n, pa.string()), pa.array(np.arange(n, dtype=np.int32)),
+            [pa.array([block.name()] * n, pa.int64()), pa.array(np.arange(n, dtype=np.int32)),
              pa.array(block.words, pa.string())], ["block", "code", "word"])
 
 
@@ -91,7 +91,7 @@ def _list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         head = np.array([len(docs), len(order)], dtype=np.int64).tobytes()
         data = head + docs.astype(np.int64).tobytes() + sizes.astype(np.int64).tobytes() + _planes(order)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([block.name()]), pa.array([-1], pa.int32()), pa.array([data], pa.binary())],
+            [pa.array([block.name()], pa.int64()), pa.array([-1], pa.int32()), pa.array([data], pa.binary())],
             ["block", "code", "data"])
 
 
@@ -113,8 +113,11 @@ def _encode(vocabulary: bytes, pattern: str = r"(?s).+"):
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ordered by block and code: each block's positions first, then its words' ids."""
-    def finish(name: str, plan: bytes, values: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Rows ordered by block and code: each block's positions first, then its words' ids.
+
+    Blocks of the same rows share a name, so their positions and words come several times over.
+    """
+    def finish(name: int, plan: bytes, values: list[bytes]) -> Iterator[pa.RecordBatch]:
         n, total = np.frombuffer(plan[:16], dtype=np.int64).tolist()
         docs = np.frombuffer(plan[16:16 + 8 * n], dtype=np.int64)
         sizes = np.frombuffer(plan[16 + 8 * n:16 + 16 * n], dtype=np.int64)
@@ -131,18 +134,22 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(docs[first:last]), pa.ListArray.from_arrays(pa.array(rows), pa.array(ids))],
                 ["doc_id", "ids"])
 
-    name, plan, values = None, b"", []
+    name, plan, values, times = None, b"", [], 0
     for batch in batches:
         for block, code, data in zip(*(batch.column(c).to_pylist() for c in ("block", "code", "data"))):
-            if code < 0:
-                if plan:
+            if code < 0 and block == name:
+                times += 1
+            elif code < 0:
+                for _ in range(times):
                     yield from finish(name, plan, values)
-                name, plan, values = block, data, []
+                name, plan, values, times = block, data, [], 1
+            elif times > 1 and block == name and code == len(values) - 1:
+                continue
             elif block != name or code != len(values):
                 raise ValueError(f"block {block} has no positions: the documents changed between two reads")
             else:
                 values.append(data)
-    if plan:
+    for _ in range(times):
         yield from finish(name, plan, values)
 
 

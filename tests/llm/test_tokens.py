@@ -35,6 +35,12 @@ def test_encoding_and_decoding(documents, odd):
         assert bytes(found[i].decoded) == (text or "").encode()
 
 
+def test_repeated_rows_in_separate_partitions(spark):
+    rows = spark.createDataFrame([(3, "a b a"), (4, None)], "doc_id long, text string").coalesce(1)
+    found = decode_ids(encode_documents(rows.unionByName(rows).unionByName(rows))).collect()
+    assert sorted((r.doc_id, bytes(r.decoded)) for r in found) == [(3, b"a b a")] * 3 + [(4, b"")] * 3
+
+
 def test_token_files(spark, documents, odd, tmp_path):
     path = f"{tmp_path}/ids"
     write_token_ids(documents(odd), path)
