@@ -1,7 +1,7 @@
 """Removal of long byte strings that already stand earlier in the corpus.
 
 A string of ``length`` bytes is named by the smallest hash among its short seeds, so equal
-strings have equal names.  Names that occur once are dropped first.  The suffixes that start
+strings have equal names.  Names whose seed occurs once are dropped first.  The suffixes that start
 under a repeated name are then sorted name by name, by hashes of their first ``length`` bytes.
 From each suffix that sorts next to an earlier one, binary search over prefix hashes finds how
 far the two agree, and the bytes themselves confirm it.
@@ -27,7 +27,10 @@ BLOCK_BYTES = 1 << 20
 
 
 def _runs(column, length: int):
-    """Runs of string starts with one name: row, number in the row, name, first byte, end byte."""
+    """Runs of string starts with one name: row, number in the row, name, first byte, end byte.
+
+    The text's bytes and row bounds come first, the hashes of its seeds last.
+    """
     data, bounds = flat(column)
     seeds = Rolling(byte_codes(data)).every(SEED)
     names = sliding_min(seeds, length - SEED + 1)
@@ -45,23 +48,34 @@ def _runs(column, length: int):
     start, end = start[whole], end[whole]
     at = row[start]
     number = np.arange(len(at)) - np.searchsorted(at, at)
-    return data, bounds, at, number, names[start], start, end + length - 1
+    return data, bounds, at, number, names[start], start, end + length - 1, seeds
+
+
+def _times(seeds: np.ndarray, names: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How often the seed that names a run stands in it; a run that repeats itself has it twice."""
+    if not len(names):
+        return np.zeros(0, dtype=np.int64)
+    size = end - start - SEED + 1
+    first = np.cumsum(size) - size
+    at = np.repeat(start - first, size) + np.arange(size.sum())
+    return np.add.reduceat((seeds[at] == np.repeat(names, size)).astype(np.int64), first)
 
 
 def _names(length: int):
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            _, _, row, number, names, _, _ = _runs(piece.column("text"), length)
+            _, _, row, number, names, start, end, seeds = _runs(piece.column("text"), length)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id").take(pa.array(row)), pa.array(number.astype(np.int32)),
-                 pa.array(names.view(np.int64))], ["doc_id", "number", "name"])
+                 pa.array(names.view(np.int64)), pa.array(_times(seeds, names, start, end))],
+                ["doc_id", "number", "name", "times"])
     return name
 
 
 def _strings(length: int):
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            data, bounds, row, number, names, start, end = _runs(piece.column("text"), length)
+            data, bounds, row, number, names, start, end, _ = _runs(piece.column("text"), length)
             wanted = piece.column("numbers")
             of = np.repeat(np.arange(piece.num_rows), np.diff(flat_list(wanted)))
             pick = np.searchsorted(row, of) + wanted.flatten().to_numpy()
@@ -146,8 +160,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Earlier means in a document with a smaller ``doc_id`` or further ahead in the same one.
     """
-    names = documents.mapInArrow(_names(length), "doc_id long, number int, name long")
-    often = names.groupBy("name").count().filter("count > 1").select("name")
+    names = documents.mapInArrow(_names(length), "doc_id long, number int, name long, times long")
+    often = names.groupBy("name").agg(F.sum("times").alias("times")).filter("times > 1").select("name")
     wanted = names.join(often, "name").groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
     strings = documents.join(wanted, "doc_id").mapInArrow(
         _strings(length), "name long, doc_id long, at long, string binary")

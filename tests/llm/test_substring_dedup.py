@@ -35,3 +35,8 @@ def test_empty_table_and_rows_without_id(spark, documents):
     assert found(remove_duplicate_passages(documents([]))) == {}
     rows = spark.createDataFrame([(None, "a b"), (1, "a b")], "doc_id long, text string")
     assert found(remove_duplicate_passages(rows)) == {1: (2, 0, "a b")}
+
+
+def test_a_short_passage_that_repeats_within_itself(documents):
+    texts = ["same " * 40, "head " + "left right " * 19 + "tail"]
+    assert found(remove_duplicate_passages(documents(texts))) == expected(texts, 35)

@@ -30,3 +30,10 @@ def test_empty_table_and_repeated_rows(spark, documents, texts):
     twice = spark.createDataFrame([(1, texts[8]), (1, texts[8]), (None, texts[8])], "doc_id long, text string")
     assert found(remove_repeated_strings(twice)) == {1: (len(texts[8]), 0, 0, texts[8].encode())}
     assert found(remove_repeated_strings(documents([]))) == {}
+
+
+def test_a_short_stretch_that_repeats_within_itself(documents):
+    texts = ["=" * 120, "head " + "-+" * 55 + " tail", "".join(map(chr, range(200, 330)))]
+    right = expected(texts)
+    assert [x[1] for x in right.values()] == [119, 108, 0]
+    assert found(remove_repeated_strings(documents(texts))) == right
