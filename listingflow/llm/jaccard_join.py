@@ -4,7 +4,7 @@ Every document is a set of n-grams, ordered from rare to frequent by counts over
 corpus.  Two sets alike enough share a gram among their first few, so only those prefixes
 are joined.  The join drops pairs by length, by the grams' positions and by a bound on what
 the sets as a whole can share; what is left is verified once per pair on the full sets.
-Equal sets are joined as one.
+Equal sets are joined as one.  Links within a group are counted block by block, never listed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from listingflow.session import write_table
 
 # Counts are kept by hash range: a table of fixed size, whatever the corpus holds.
 COUNT_BITS = 16
+# Grams in a block of sets that one task compares with another block.
+BLOCK_GRAMS = 1 << 18
 _CELLS = 256
 _SKETCH = ["p0", "p1", "p2", "p3"]
 _KEY = ["n", "own", *_SKETCH]
@@ -142,14 +144,6 @@ def _spelled(sets: DataFrame) -> DataFrame:
         _spell, "gram long, at int, before int, doc_id long, n long, p0 long, p1 long, p2 long, p3 long")
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b) with a < b: pairs of sets that no filter can tell apart."""
-    grams = _spelled(sets)
-    return grams.alias("a").join(grams.alias("b"), F.expr(
-        f"a.doc_id < b.doc_id and {_first_shared(percent)}")).select(
-        F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-
-
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -181,34 +175,6 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
         .mapInArrow(_verify(percent), "a long, b long"), "links")
 
 
-def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for every document.
-
-    Texts are lower-cased (A-Z) and cut at ASCII white space; two documents are linked when
-    their sets of ``size``-word grams share at least ``percent`` percent of their union.
-    ``component_id`` is the smallest ``doc_id`` reachable over links, itself included, and
-    ``n_links`` the number of other documents linked directly.  Null, empty and blank texts
-    have no grams and no links.  Rows without ``doc_id`` are left out, repeated rows count
-    once, and of different texts under one ``doc_id`` each keeps a row.
-
-    Counting links takes every linked pair of different sets; ``similar_groups`` finds the same
-    groups without that.
-    """
-    docs = _texts(documents)
-    ids, classes, chosen = _distinct_sets(docs, size, percent)
-    links = _links(docs, _candidates(chosen, percent), size, percent)
-    groups = connected_components(links).withColumnRenamed("id", "first")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    near = both.join(classes.select(F.col("first").alias("b"), "copies"), "b").groupBy(
-        F.col("a").alias("first")).agg(F.sum("copies").alias("near"))
-    classes = classes.join(groups, "first", "left").join(near, "first", "left").select(
-        *_KEY, F.coalesce("component_id", "first").alias("component_id"),
-        (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
-    return ids.join(classes, _KEY, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
-
-
 def _across(shared: DataFrame, sketches: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """(a, b): candidate pairs of sets that are not in one group yet.
 
@@ -226,14 +192,13 @@ def _across(shared: DataFrame, sketches: DataFrame, groups: DataFrame, percent:
         F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
 
 
-def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document, as ``similar_documents`` has them.
+def _grouped(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents with the key of their set, one row per different set, and the groups of these.
 
     Sets are first compared with the first set that has the same prefix gram, which joins most
     of a large group at the cost of its size.  Then the prefix join looks for links between
     the groups so found; links within a group would not change it.
     """
-    docs = _texts(documents)
     ids, classes, chosen = _distinct_sets(docs, size, percent)
     # Sketches are long, so they join only the rows that need them.
     sketches = chosen.select("doc_id", "n", *_SKETCH)
@@ -247,12 +212,96 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     groups = connected_components(_links(docs, near, size, percent))
     across = _links(docs, _across(shared.drop("head"), sketches, groups, percent), size, percent)
     groups = connected_components(across.unionByName(groups.toDF("a", "b"))).withColumnRenamed("id", "first")
+    return ids, classes, groups
+
+
+def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document, as ``similar_documents`` has them."""
+    ids, classes, groups = _grouped(_texts(documents), size, percent)
     classes = classes.join(groups, "first", "left").select(
         *_KEY, F.coalesce("component_id", "first").alias("component_id"))
     return ids.join(classes, _KEY, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _count_links(percent: int):
+    def count(rows: pa.Table) -> pa.Table:
+        """Of two blocks of sets, how many documents each set is linked with in the other block.
+
+        The blocks may be one and the same.  Every pair is looked at once.
+        """
+        first = rows.column("first").to_numpy()
+        data, bounds = flat(rows.column("grams"))
+        _, grams = np.unique(np.frombuffer(data.tobytes(), dtype=np.uint64), return_inverse=True)
+        bounds = bounds // 8
+        n, copies, block = np.diff(bounds), rows.column("copies").to_numpy(), rows.column("block").to_numpy()
+        lo, hi = rows.column("lo")[0].as_py(), rows.column("hi")[0].as_py()
+        right = np.flatnonzero(block == hi)
+        right = right[np.argsort(n[right], kind="stable")]
+        left = right if lo == hi else np.flatnonzero(block == lo)
+        sizes = n[right]
+        ends = np.append(0, np.cumsum(sizes))
+        others = grams[np.repeat(bounds[right] - ends[:-1], sizes) + np.arange(ends[-1])]
+        near, held = np.zeros(len(n), dtype=np.int64), np.zeros(len(grams), dtype=np.int32)
+        for i, a in enumerate(left):
+            start = i + 1 if lo == hi else int(np.searchsorted(sizes, -(-percent * n[a] // 100)))
+            end = int(np.searchsorted(sizes, 100 * n[a] // percent, side="right"))
+            if start >= end:
+                continue
+            own = grams[bounds[a]: bounds[a + 1]]
+            held[own] = 1
+            shared = np.add.reduceat(held[others[ends[start]: ends[end]]], ends[start:end] - ends[start])
+            held[own] = 0
+            linked = 100 * shared >= percent * (n[a] + sizes[start:end] - shared)
+            near[a] += copies[right[start:end]][linked].sum()
+            near[right[start:end][linked]] += copies[a]
+        return pa.table({"first": first[near > 0], "near": near[near > 0]})
+    return count
+
+
+def _neighbours(docs: DataFrame, classes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """(first, near): the number of documents with another set that each set is linked with.
+
+    Links lie within groups.  A group is cut into blocks of bounded size, and every two blocks
+    meet in a task of their own, which returns counts and no pairs.
+    """
+    members = classes.join(groups, "first").select("first", "n", "copies", "component_id")
+    blocks = members.groupBy("component_id").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("blocks"))
+    members = members.join(blocks, "component_id").withColumn("block", F.expr("pmod(xxhash64(first), blocks)"))
+    members = write_table(members, "members")
+    grams = docs.join(members.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
+        _sets(size), "first long, grams binary").dropDuplicates(["first"])
+    return members.join(grams, "first").withColumn(
+        "other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        "component_id", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
+        "block", "first", "copies", "grams").groupBy("component_id", "lo", "hi").applyInArrow(
+        _count_links(percent), "first long, near long").groupBy("first").agg(F.sum("near").alias("near"))
+
+
+def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id, n_links) for every document.
+
+    Texts are lower-cased (A-Z) and cut at ASCII white space; two documents are linked when
+    their sets of ``size``-word grams share at least ``percent`` percent of their union.
+    ``component_id`` is the smallest ``doc_id`` reachable over links, itself included, and
+    ``n_links`` the number of other documents linked directly.  Null, empty and blank texts
+    have no grams and no links.  Rows without ``doc_id`` are left out, repeated rows count
+    once, and of different texts under one ``doc_id`` each keeps a row.
+
+    Counting links compares all different sets of a group; ``similar_groups`` finds the same
+    groups without that.
+    """
+    docs = _texts(documents)
+    ids, classes, groups = _grouped(docs, size, percent)
+    near = _neighbours(docs, classes, groups, size, percent)
+    classes = classes.join(groups, "first", "left").join(near, "first", "left").select(
+        *_KEY, F.coalesce("component_id", "first").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
+    return ids.join(classes, _KEY, "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return similar_documents(table(spark, data_dir, "documents"), size=3, percent=90)

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from listingflow.llm import jaccard_join
 from listingflow.llm.jaccard_join import similar_documents, similar_groups
 
 
@@ -66,3 +67,19 @@ def test_empty_table_nulls_and_repeated_rows(spark, documents):
     assert sorted(map(tuple, similar_documents(rows).collect())) == [(3, 1, 3, 0), (5, 0, 5, 0)]
     assert groups(similar_groups(documents([]))) == {}
     assert sorted(map(tuple, similar_groups(rows).collect())) == [(3, 1, 3), (5, 0, 5)]
+
+
+def test_links_are_counted_across_blocks(documents, monkeypatch):
+    """A group cut into many blocks gives the same counts as one compared in a single task."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", 100)
+    random.seed(5)
+    base = [f"v{i}" for i in range(60)]
+    texts = []
+    for i in range(40):
+        copy = list(base)
+        for _ in range(i % 4):
+            copy[random.randrange(60)] = f"e{random.randrange(50)}"
+        texts.append(" ".join(copy))
+    right = expected(texts, 3, 80)
+    assert len({x[2] for x in right.values()}) > 3
+    assert found(similar_documents(documents(texts), 3, 80)) == right
