@@ -46,9 +46,9 @@ def band(c, width: int) -> Column:
     return col - F.pmod(col, F.lit(width))
 
 
-def total_of(df: DataFrame) -> Column:
-    """The row count of ``df`` as a scalar subquery column."""
-    return df.select(F.count(F.lit(1))).scalar()
+def total() -> Column:
+    """All listings of a summary: the sum of ``n_listings`` over its (few) rows."""
+    return F.sum("n_listings").over(Window.partitionBy(F.lit(0)))
 
 
 def summary_by(df: DataFrame, dims: Sequence[str], exact: bool = True) -> DataFrame:
@@ -81,7 +81,7 @@ def top_rows(summary: DataFrame, k: int, by: str = "n_listings", name: str = "ma
 def summary_by_city(df: DataFrame, exact: bool = True) -> DataFrame:
     """Volume, price and share of all listings per city."""
     out = summary_by(df, ["city"], exact)
-    return out.withColumn("share", F.col("n_listings") / total_of(df))
+    return out.withColumn("share", F.col("n_listings") / total())
 
 
 def price_distribution(df: DataFrame, width: int = 50000) -> DataFrame:
@@ -133,7 +133,7 @@ def mileage_distribution(df: DataFrame, width: int = 25000) -> DataFrame:
     rows = df.filter(F.col("km").isNotNull())
     out = rows.groupBy(band("km", width).alias("km_band")).agg(
         F.count(F.lit(1)).alias("n_listings"))
-    return out.withColumn("share", F.col("n_listings") / total_of(rows))
+    return out.withColumn("share", F.col("n_listings") / total())
 
 
 def age_distribution(df: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def age_distribution(df: DataFrame) -> DataFrame:
     out = rows.groupBy("used_since").agg(F.count(F.lit(1)).alias("n_listings"))
     running = F.sum("n_listings").over(
         Window.orderBy("used_since").rowsBetween(Window.unboundedPreceding, 0))
-    return out.withColumn("cum_share", running / total_of(rows))
+    return out.withColumn("cum_share", running / total())
 
 
 def price_percentiles(df: DataFrame, by: Sequence[str] = ("make",),

@@ -15,7 +15,7 @@ from listingflow.functions.urls import canonical_link
 from listingflow.operators import records as R
 from listingflow.operators.market import profile_listings as _profile
 from listingflow.operators.sequence import running_count, running_max_before
-from listingflow.schema import FIELDS, PY_WHITESPACE
+from listingflow.schema import FIELDS, PY_WHITESPACE, TYPED_COLUMNS
 from listingflow.session import new_path, write_table
 from listingflow.sources.csv_feed import read_listings_csv as _read_csv
 from listingflow.sources.csv_feed import write_listings_csv as _write_csv
@@ -140,6 +140,32 @@ def feed_rerun_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("feed_file", "segment", "run_id", "n_records", "n_new", "n_repeat", "n_changed"))
 
 
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of every listing, written as a table: the market as it stood at any time.
+
+    A version is a stretch of successive lines of one feed and Link with equal typed values.  It
+    holds from the start of the run that wrote its first line until the next version's.
+    """
+    values = [c for c in TYPED_COLUMNS if c != "link"]
+    key = ["feed_file", "link"]
+    lines = R.type_listings(_records_with_runs(spark, data_dir), keep=("feed_file", "line_id", "run_id"))
+    lines = running_max_before(
+        lines.withColumn("_rec", F.struct("line_id", *values)), key, "line_id", "_rec", "_prev")
+    same = F.col("_prev").isNotNull()
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col("_prev")[c])
+    lines = running_count(lines, key, "line_id", ~same, "version")
+    versions = lines.groupBy(*key, "version").agg(
+        F.min(F.struct("line_id", "run_id", *values)).alias("_r"), F.count(F.lit(1)).alias("n_lines"))
+    starts = runs_at(spark, data_dir).select("run_id", F.col("started_at").alias("valid_from"))
+    following = Window.partitionBy(*key).orderBy("version")
+    return write_table(
+        versions.select(*key, "version", "n_lines", "_r.*").join(starts, "run_id", "left")
+        .withColumn("valid_to", F.lead("valid_from").over(following))
+        .withColumn("is_current", F.lead("version").over(following).isNull())
+        .select(*key, "version", "valid_from", "valid_to", "is_current", "n_lines", *values), "listing_history")
+
+
 def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key the record with the highest line_id, and the sum of ``n_lines``."""
     rest = [c for c in ("line_id", *(c for c in RECORD if c != "line_id")) if c not in keys]

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.functions.urls import canonical_link
 from listingflow.operators import market as M
+from listingflow.operators.components import connected_components
 from listingflow.plans.feed import current, valid_lines
 from listingflow.schema import PY_WHITESPACE
+from listingflow.session import write_table
 
 _WS = "".join(f"\\x{{{ord(c):x}}}" for c in PY_WHITESPACE)
 
@@ -223,6 +226,11 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.dashboard_cube(current(spark, data_dir, _COLS_DASHBOARD_CUBE))
 
 
+def brand_city_cube_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard cube with approximate medians (rank error at most n/10000), in bounded memory."""
+    return M.dashboard_cube(current(spark, data_dir, _COLS_DASHBOARD_CUBE), exact=False)
+
+
 def rollup_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per (make, model), per make and overall."""
     return M.rollup_make_model(current(spark, data_dir, _COLS_ROLLUP_MAKE_MODEL))
@@ -278,6 +286,31 @@ def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.near_duplicate_listings(current(spark, data_dir, _COLS_NEAR_DUPLICATE_LISTINGS))
 
 
+def distinct_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real cars behind the current listings, so that a car advertised repeatedly counts once.
+
+    Listings show one car when their links differ only by slash or query string, or when brand,
+    model, year, mileage and city are all known and equal; chains of such matches are one car.
+    Every listing is tied to the first listing of its group instead of to all others.  The car
+    of each link is also written as a table of its own.
+    """
+    rows = write_table(current(spark, data_dir, _COLS_NEAR_DUPLICATE_LISTINGS).withColumn(
+        "canon", canonical_link(F.col("link"))), "current_listings")
+    traits = ["make", "model", "used_since", "km", "city"]
+    ties = []
+    for keys in (["canon"], traits):
+        known = rows.dropna(subset=keys)
+        lowest = known.groupBy(*keys).agg(F.min("line_id").alias("first"))
+        ties.append(known.join(lowest, keys).select("line_id", "first"))
+    cars = connected_components(ties[0].unionByName(ties[1]), "line_id", "first").withColumnRenamed("id", "line_id")
+    rows = rows.join(cars, "line_id", "left").withColumn("car", F.coalesce("component_id", "line_id"))
+    out = write_table(rows.groupBy("car").agg(
+        F.min("link").alias("car_id"), F.count("*").alias("n_links"), F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"), F.max(F.struct("line_id", *traits)).alias("last")), "cars")
+    write_table(rows.join(out, "car").select("link", "car_id"), "car_of_link")
+    return out.select("car_id", "n_links", "min_price", "max_price", "last.*")
+
+
 def approx_price_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles per brand with rank error at most n/10000, in bounded memory."""
     rows = current(spark, data_dir, _COLS_APPROX_PRICE_QUANTILES_BY_MAKE)
