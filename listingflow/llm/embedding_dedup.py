@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.components import connected_components, lowest_linked
 from listingflow.llm.tables import table
+from listingflow.operators.components import connected_components, lowest_linked
 from listingflow.session import write_table
 
 THRESHOLD = 0.95
