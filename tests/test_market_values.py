@@ -2,7 +2,7 @@
 
 import itertools
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import median
 
 import pytest
@@ -101,3 +101,36 @@ def test_listing_history(spark, odd):
             right.add((file, link, i + 1, start, None if last else versions[i + 1][0], last, n, *values))
     assert max(r[2] for r in right) > 1
     assert rows(feed.listing_history(spark, odd)) == right
+
+
+def test_approximate_quartiles_are_near_their_rank(spark, sf01):
+    prices = defaultdict(list)
+    for r in market.current(spark, sf01, ["make", "price"]).filter("price is not null").collect():
+        prices[r.make].append(r.price)
+    found = market.approx_price_quantiles_by_make(spark, sf01).collect()
+    assert {r.make: r.n_priced for r in found} == {m: len(p) for m, p in prices.items()}
+    for r in found:
+        known = sorted(prices[r.make])
+        for q, value in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            low, high = bisect_left(known, value) + 1, bisect_right(known, value)
+            assert low <= high
+            slack = 0.01 * len(known) + 1
+            assert low - slack <= q * len(known) <= high + slack
+
+
+def test_approximate_distinct_links_and_top_models(spark, sf01):
+    lines = feed.valid_lines(spark, sf01).select("City", "Link", "Make", "Model").collect()
+    links, models = defaultdict(list), Counter((r.Make, r.Model) for r in lines)
+    for r in lines:
+        links[r.City].append(r.Link)
+    found = market.approx_distinct_links_by_city(spark, sf01).collect()
+    assert {r.City: r.n_lines for r in found} == {c: len(x) for c, x in links.items()}
+    for r in found:
+        exact = len(set(links[r.City]))
+        assert abs(r.approx_links - exact) <= (2 if exact < 40 else 0.05 * exact)
+    top = {(r.Make, r.Model): r.est_lines for r in market.approx_top_models(spark, sf01).collect()}
+    slack = 0.001 * len(lines)
+    assert len(top) == min(20, len(models))
+    assert all(models[m] <= n <= models[m] + slack for m, n in top.items())
+    least = sorted(models.values(), reverse=True)[:20][-1]
+    assert {m for m, n in models.items() if n > least + slack} <= set(top)
