@@ -1,11 +1,11 @@
 """Near-duplicate vectors, found with binary codes and confirmed exactly.
 
-Vectors are sent to cells around sampled centres, and look for partners in the cells nearest
-to them.  Inside a cell each vector is a code of one bit per dimension after a random
-rotation, with a stored correction factor that makes inner products estimated from the code
-unbiased.  Only pairs whose estimate plus its confidence bound reaches the threshold are
-computed in double precision.  Crowded cells are dealt out in blocks, and equal vectors
-travel as one.
+Vectors are sent to cells around sampled centres, and look for partners in every cell whose
+border is near enough for one to lie behind it.  Inside a cell each vector is a code of one bit
+per dimension after a random rotation.  The angles between a vector, its code and a partner
+bound each other, so pairs that cannot reach the threshold are told from the codes and only the
+others are computed in double precision.  No linked pair is missed, whatever the number of cells.
+Crowded cells are dealt out in blocks, and equal vectors travel as one.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from listingflow.operators.components import connected_components, lowest_linked
 from listingflow.session import write_table
 
 THRESHOLD = 0.95
-CELL_ROWS = 256
+CELL_ROWS = 4096
 MOST_CELLS = 4096
-PROBES = 8
-BLOCK_ROWS = 2048
-CONFIDENCE = 4.0
+BLOCK_ROWS = 8192
+STEP_ROWS = 256
 
 
 def _units(column: pa.ListArray, width: int) -> np.ndarray:
@@ -43,63 +42,76 @@ def _rotation(width: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(71).normal(size=(width, width)))[0]
 
 
-def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _within_reach(x: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own cell, and a mask of the cells in which it has to look for partners.
+
+    Halfway between two centres lies a plane through the origin.  A partner in another cell lies
+    behind that plane, so the vector's angle to the plane is at most the angle of the threshold.
+    Either vector of a pair would find the other; of two cells only one looks into the other.
+    """
     near = x @ centres.T
-    k = min(PROBES, len(centres))
-    top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    return np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, 1), axis=1, kind="stable"), 1)
+    home = near.argmax(axis=1)
+    gap = near[np.arange(len(x)), home][:, None] - near
+    apart = np.sqrt(np.maximum(0, 2 - 2 * (centres @ centres.T)))[home]
+    reach = np.sqrt(1 - threshold**2) if threshold > 0 else 1.0
+    own, cell = home[:, None], np.arange(len(centres))
+    looks = (own < cell) == ((own + cell) % 2 == 1)
+    return home, (looks & (gap <= reach * apart + 1e-9)) | (own == cell)
 
 
-def _home(centres: np.ndarray):
+def _home(centres: np.ndarray, threshold: float):
     def home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                rows = batch.slice(at, 4096)
+            for at in range(0, batch.num_rows, 1024):
+                rows = batch.slice(at, 1024)
                 x = _units(rows.column("v"), centres.shape[1])
-                near = _nearest(x, centres).astype(np.int32)
-                k = near.shape[1]
-                lists = lambda a, n: pa.ListArray.from_arrays(pa.array(np.arange(0, a.size + 1, n, dtype=np.int32)), pa.array(a.ravel()))
+                own, reached = _within_reach(x, centres, threshold)
+                lists = lambda values, sizes: pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), rows.column("copies"), pa.array(near[:, 0]), lists(near, k), lists(x, x.shape[1]),
-                     rows.column("v").value_lengths()], ["id", "copies", "home", "probes", "v", "width"])
+                    [rows.column("id"), rows.column("copies"), pa.array(own.astype(np.int32)),
+                     lists(np.nonzero(reached)[1].astype(np.int32), reached.sum(axis=1)),
+                     lists(x.ravel(), np.full(len(x), x.shape[1])), rows.column("v").value_lengths()],
+                    ["id", "copies", "home", "probes", "v", "width"])
     return home
 
 
 def _links(threshold: float):
     def links(group: pd.DataFrame) -> pd.DataFrame:
         members, queries = group[~group["query"]], group[group["query"]]
-        none = pd.DataFrame({"a": [], "b": [], "n": []}).astype("int64")
         if members.empty or queries.empty:
-            return none
+            return pd.DataFrame({"a": [], "b": [], "n": []}).astype("int64")
         x, q = np.stack(members["v"].to_numpy()), np.stack(queries["v"].to_numpy())
         width = x.shape[1]
         turn = _rotation(width)
         turned = x @ turn
         code = np.where(turned >= 0, 1.0, -1.0) / np.sqrt(width)
-        factor = np.einsum("ij,ij->i", code, turned)
-        spread = CONFIDENCE * np.sqrt(np.maximum(0, 1 - factor**2)) / factor / np.sqrt(max(1, width - 1))
-        guess = (q @ turn).astype(np.float32) @ code.T.astype(np.float32)
-        i, j = np.nonzero(guess / factor + spread >= threshold)
-        ids, other = queries["id"].to_numpy(), members["id"].to_numpy()
-        # A pair with one home is met from both sides; a pair with two may be met in either.
-        home, there = queries["home"].to_numpy()[i], members["home"].to_numpy()[j]
-        back = (np.stack(members["probes"].to_numpy())[j] == home[:, None]).any(axis=1)
-        once = np.where(home == there, ids[i] < other[j], ~back | (there < home))
-        same = queries["width"].to_numpy()[i] == members["width"].to_numpy()[j]
-        i, j = i[once & same], j[once & same]
-        exact = np.concatenate([np.einsum("ij,ij->i", q[i[k:k + 65536]], x[j[k:k + 65536]])
-                                for k in range(0, max(1, len(i)), 65536)])
-        i, j = i[exact >= threshold], j[exact >= threshold]
-        if not len(i):
-            return none
-        all_ids, where = np.unique(np.concatenate([ids[i], other[j]]), return_inverse=True)
-        a, b = where[:len(i)], where[len(i):]
-        n = np.zeros(len(all_ids), dtype=np.int64)
-        np.add.at(n, a, members["copies"].to_numpy()[j])
-        np.add.at(n, b, queries["copies"].to_numpy()[i])
-        # What is connected inside the block leaves it as one link per vector.
-        _, low = lowest_linked(ids[i], other[j])
-        return pd.DataFrame({"a": all_ids, "b": low, "n": n})
+        angle = np.arccos(np.minimum(1, np.einsum("ij,ij->i", code, turned))) + np.arccos(threshold)
+        # A partner is no further from the code than this; the rest is room for rounding.
+        least = np.cos(np.minimum(np.pi, angle)) - (width + 4) * np.finfo(np.float32).eps
+        code, probe = code.T.astype(np.float32), (q @ turn).astype(np.float32)
+        (ids, home, size, copies), (other, there, other_size, other_copies) = (
+            [side[c].to_numpy() for c in ("id", "home", "width", "copies")] for side in (queries, members))
+        counts, other_counts = np.zeros(len(q)), np.zeros(len(x))
+        ends = []
+        for at in range(0, len(q), STEP_ROWS):
+            i, j = np.nonzero(probe[at:at + STEP_ROWS] @ code >= least)
+            i += at
+            # Vectors of one cell meet from both sides.
+            once = ((home[i] != there[j]) | (ids[i] < other[j])) & (size[i] == other_size[j])
+            i, j = i[once], j[once]
+            exact = np.concatenate([np.einsum("ij,ij->i", q[i[k:k + 65536]], x[j[k:k + 65536]])
+                                    for k in range(0, max(1, len(i)), 65536)])
+            i, j = i[exact >= threshold], j[exact >= threshold]
+            counts += np.bincount(i, other_copies[j], len(q))
+            other_counts += np.bincount(j, copies[i], len(x))
+            # What is connected inside the block leaves it as one link per vector.
+            ends.append(lowest_linked(ids[i], other[j]))
+        linked, low = lowest_linked(*(np.concatenate(e) for e in zip(*ends)))
+        n = np.zeros(len(linked), dtype=np.int64)
+        for who, many in ((ids, counts), (other, other_counts)):
+            np.add.at(n, np.searchsorted(linked, who[many > 0]), many[many > 0].astype(np.int64))
+        return pd.DataFrame({"a": linked, "b": low, "n": n})
     return links
 
 
@@ -137,17 +149,18 @@ def similar_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> Data
     centres = sample[~close]
 
     homed = write_table(vectors.select("id", "copies", "v").mapInArrow(
-        _home(centres), "id long, copies long, home int, probes array<int>, v array<double>, width int"), "cells")
+        _home(centres, threshold), "id long, copies long, home int, probes array<int>, v array<double>, width int"), "cells")
     seen = homed.select("home", F.explode("probes").alias("cell")).groupBy("cell").agg(
         F.sum((F.col("home") == F.col("cell")).cast("long")).alias("members"), F.count("*").alias("queries"))
     blocks = seen.select("cell", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("parts"),
                          F.ceil(F.col("queries") / BLOCK_ROWS).cast("int").alias("query_parts")).filter("parts > 0")
     own = F.pmod(F.xxhash64("id"), F.lit(1 << 30)).cast("int")
     upto = lambda c: F.sequence(F.lit(0), F.col(c) - 1)
+    sent = ["id", "copies", "home", "v", "width", "cell", "parts", "query_parts"]
     members = homed.withColumn("cell", F.col("home")).join(F.broadcast(blocks), "cell").select(
-        "*", (own % F.col("parts")).alias("part"), F.explode(upto("query_parts")).alias("query_part"), F.lit(False).alias("query"))
+        *sent, (own % F.col("parts")).alias("part"), F.explode(upto("query_parts")).alias("query_part"), F.lit(False).alias("query"))
     queries = homed.withColumn("cell", F.explode("probes")).join(F.broadcast(blocks), "cell").select(
-        "*", (own % F.col("query_parts")).alias("query_part"), F.explode(upto("parts")).alias("part"), F.lit(True).alias("query"))
+        *sent, (own % F.col("query_parts")).alias("query_part"), F.explode(upto("parts")).alias("part"), F.lit(True).alias("query"))
     links = write_table(members.unionByName(queries).groupBy("cell", "part", "query_part").applyInPandas(
         _links(threshold), "a long, b long, n long"), "links")
 

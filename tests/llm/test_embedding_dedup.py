@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from listingflow.llm import embedding_dedup
 from listingflow.llm.embedding_dedup import similar_vectors
 
 
@@ -37,6 +38,21 @@ def test_recall_and_odd_vectors(spark):
     assert np.mean([got[i] == want[i] for i in want]) > 0.97
 
 
+def test_every_link_is_found_with_hundreds_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 4)
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    # Vectors of one topic have a cosine of about 0.8, those of a pair just over 0.95.
+    topics = np.repeat(unit(rng.normal(size=(4, 32))), 200, axis=0)
+    base = unit(topics * 2 + unit(rng.normal(size=(800, 32))))
+    near = base + 0.32 * unit(rng.normal(size=(800, 32)))
+    rows = list(enumerate(np.concatenate([base, near]).tolist()))
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = expected(rows)
+    assert sum(n for n, _ in want.values()) > 800
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
+
+
 def test_empty_table_repeated_rows_and_two_lengths(spark):
     make = lambda rows: spark.createDataFrame(rows, "vec_id long, embedding array<float>, id string")
     assert similar_vectors(make([])).count() == 0
