@@ -5,6 +5,10 @@ strings have equal names.  Names whose seed occurs once are dropped first.  The
 under a repeated name are then sorted name by name, by hashes of their first ``length`` bytes.
 From each suffix that sorts next to an earlier one, binary search over prefix hashes finds how
 far the two agree, and the bytes themselves confirm it.
+
+A line that stands in very many documents would bring them all under one name.  Under such a name,
+runs of strings that equal an earlier run go as a whole, and the strings of the others are dealt
+out one by one, by two hashes, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -16,23 +20,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.sequences import Rolling, binary_array, byte_codes, flat, pieces, sliding_min
+from listingflow.llm.sequences import Rolling, binary_array, byte_codes, flat, mix, pieces, sliding_min
 from listingflow.llm.substring_dedup import flat_list
 from listingflow.llm.tables import table
+from listingflow.session import write_table
 
 LENGTH = 100
 SEED = 24
 RUN = 64
 BLOCK_BYTES = 1 << 20
+# Runs of strings that one task may compare under one name.
+CROWD = 2048
 
 
 def _runs(column, length: int):
-    """Runs of string starts with one name: row, number in the row, name, first byte, end byte.
+    """Runs of string starts with one name: row, name, first byte, end byte.
 
-    The text's bytes and row bounds come first, the hashes of its seeds last.
+    The text's bytes and row bounds come first, its prefix hashes and those of its seeds last.
     """
     data, bounds = flat(column)
-    seeds = Rolling(byte_codes(data)).every(SEED)
+    prefix = Rolling(byte_codes(data))
+    seeds = prefix.every(SEED)
     names = sliding_min(seeds, length - SEED + 1)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(names)]
     new = np.ones(len(names), dtype=bool)
@@ -46,9 +54,7 @@ def _runs(column, length: int):
     end = np.minimum(start + RUN, np.repeat(head + size, parts))
     whole = start + length <= bounds[row[start] + 1] if len(start) else np.zeros(0, dtype=bool)
     start, end = start[whole], end[whole]
-    at = row[start]
-    number = np.arange(len(at)) - np.searchsorted(at, at)
-    return data, bounds, at, number, names[start], start, end + length - 1, seeds
+    return data, bounds, row[start], names[start], start, end + length - 1, prefix, seeds
 
 
 def _times(seeds: np.ndarray, names: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -64,21 +70,22 @@ def _times(seeds: np.ndarray, names: np.ndarray, start: np.ndarray, end: np.ndar
 def _names(length: int):
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            _, _, row, number, names, start, end, seeds = _runs(piece.column("text"), length)
+            _, bounds, row, names, start, end, prefix, seeds = _runs(piece.column("text"), length)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").take(pa.array(row)), pa.array(number.astype(np.int32)),
-                 pa.array(names.view(np.int64)), pa.array(_times(seeds, names, start, end))],
-                ["doc_id", "number", "name", "times"])
+                [piece.column("doc_id").take(pa.array(row)), pa.array(start - bounds[row]),
+                 pa.array((end - start).astype(np.int32)), pa.array(names.view(np.int64)),
+                 pa.array(prefix.of(start, end).view(np.int64)), pa.array(_times(seeds, names, start, end))],
+                ["doc_id", "at", "size", "name", "run", "times"])
     return name
 
 
 def _strings(length: int):
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            data, bounds, row, number, names, start, end, _ = _runs(piece.column("text"), length)
-            wanted = piece.column("numbers")
+            data, bounds, _, names, start, end, _, _ = _runs(piece.column("text"), length)
+            wanted = piece.column("places")
             of = np.repeat(np.arange(piece.num_rows), np.diff(flat_list(wanted)))
-            pick = np.searchsorted(row, of) + wanted.flatten().to_numpy()
+            pick = np.searchsorted(start, bounds[of] + wanted.flatten().to_numpy())
             size = end[pick] - start[pick]
             ends = np.append(0, np.cumsum(size))
             take = np.repeat(start[pick] - ends[:-1], size) + np.arange(ends[-1])
@@ -89,6 +96,30 @@ def _strings(length: int):
     return strings
 
 
+def _singles(length: int):
+    def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs in, each of their strings out as its place and two hashes."""
+        for piece in pieces(batches, "string"):
+            data, bounds = flat(piece.column("string"))
+            count = np.diff(bounds) - length + 1
+            of = np.repeat(np.arange(piece.num_rows), count)
+            shift = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+            start = bounds[of] + shift
+            codes = byte_codes(data)
+            keys = [Rolling(c).of(start, start + length).view(np.int64) for c in (codes, mix(codes))]
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id").take(pa.array(of)), pa.array(piece.column("at").to_numpy()[of] + shift),
+                 *map(pa.array, keys)], ["doc_id", "at", "k1", "k2"])
+    return singles
+
+
+def _later(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The first place of each key, and the rows that stand at later places."""
+    first = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies"))
+    later = rows.join(first.filter("copies > 1"), keys).filter(F.struct("doc_id", "at") > F.col("first"))
+    return first, later
+
+
 def repeated(data: np.ndarray, bounds: np.ndarray, names: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """String, first and end byte of what already stands in an earlier string of the same name.
 
@@ -160,13 +191,24 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Earlier means in a document with a smaller ``doc_id`` or further ahead in the same one.
     """
-    names = documents.mapInArrow(_names(length), "doc_id long, number int, name long, times long")
-    often = names.groupBy("name").agg(F.sum("times").alias("times")).filter("times > 1").select("name")
-    wanted = names.join(often, "name").groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
-    strings = documents.join(wanted, "doc_id").mapInArrow(
-        _strings(length), "name long, doc_id long, at long, string binary")
-    return strings.repartition("name").sortWithinPartitions("name", "doc_id", "at").mapInArrow(
-        _compare(length), "doc_id long, lo long, hi long")
+    names = documents.mapInArrow(
+        _names(length), "doc_id long, at long, size int, name long, run long, times long")
+    often = write_table(names.groupBy("name").agg(F.sum("times").alias("times"), F.count("*").alias("runs"))
+                        .filter("times > 1").select("name", "runs"), "names")
+    few, crowded = (often.filter(c).select("name") for c in (F.col("runs") <= CROWD, F.col("runs") > CROWD))
+
+    def strings(runs: DataFrame) -> DataFrame:
+        wanted = runs.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+        return documents.join(wanted, "doc_id").mapInArrow(
+            _strings(length), "name long, doc_id long, at long, string binary")
+
+    compared = strings(names.select("doc_id", "at", "name").join(few, "name")).repartition(
+        "name").sortWithinPartitions("name", "doc_id", "at").mapInArrow(_compare(length), "doc_id long, lo long, hi long")
+    first, copies = _later(write_table(names.drop("times").join(crowded, "name"), "runs"), ["name", "run", "size"])
+    _, singles = _later(strings(first.select("first.*")).mapInArrow(
+        _singles(length), "doc_id long, at long, k1 long, k2 long"), ["k1", "k2"])
+    span = lambda rows, size: rows.select("doc_id", F.col("at").alias("lo"), (F.col("at") + size).alias("hi"))
+    return compared.unionByName(span(copies, F.col("size"))).unionByName(span(singles, F.lit(length)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,9 @@
 """String removal against a plain table of first occurrences."""
 
+from collections import Counter
+from uuid import uuid4
+
+from listingflow.llm import suffix_dedup
 from listingflow.llm.suffix_dedup import remove_repeated_strings
 
 
@@ -37,3 +41,24 @@ def test_a_short_stretch_that_repeats_within_itself(documents):
     right = expected(texts)
     assert [x[1] for x in right.values()] == [119, 108, 0]
     assert found(remove_repeated_strings(documents(texts))) == right
+
+
+def test_a_frequent_line_never_meets_in_one_task(documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", 20)
+    compare = suffix_dedup._compare
+
+    def counted(length):
+        def run(batches):
+            batches = list(batches)
+            names = Counter(n for b in batches for n in b.column("name").to_pylist())
+            (tmp_path / uuid4().hex).write_text(str(max(names.values(), default=0)))
+            yield from compare(length)(iter(batches))
+        return run
+
+    monkeypatch.setattr(suffix_dedup, "_compare", counted)
+    # An invented licence line, with other text around it in each document, and whole copies.
+    line = "".join(chr(97 + i * i % 23) for i in range(11)) + " may be used, copied and changed by anyone " * 3
+    around = lambda i, side: " ".join(str((i + 3) * (k + 7) ** 3 % 9973 + side) for k in range(30))
+    texts = [around(i, 0) + line + around(i, 1) for i in range(120)] + [around(5, 0) + line + around(5, 1)] * 60
+    assert found(remove_repeated_strings(documents(texts))) == expected(texts)
+    assert 0 < max(int(f.read_text()) for f in tmp_path.iterdir()) <= 20
