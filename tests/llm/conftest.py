@@ -1,5 +1,7 @@
 """A local session for the corpus operators and small documents that the tests make up."""
 
+import os
+
 import pytest
 
 # Invented texts: copies, empty, null, white space only, one long repeated word, other scripts.
@@ -23,3 +25,8 @@ def documents(spark):
         rows = [(first + i, t, "x", i, None) for i, t in enumerate(texts)]
         return spark.createDataFrame(rows, "doc_id long, text string, block string, id int, start double")
     return make
+
+
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
