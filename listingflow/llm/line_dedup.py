@@ -101,8 +101,8 @@ def repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS,
     found = write_table(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _decide(least_documents), _ROWS), "repeated-lines")
     cut = found.filter("high is not null")
-    whole = cut.groupBy("high", "low").agg(
-        F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("last")).filter(F.col("n_docs") >= least_documents)
+    whole = cut.select("high", "low", "doc_id").distinct().groupBy("high", "low").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last")).filter(F.col("n_docs") >= least_documents)
     lost = found.filter("high is null").select("doc_id", "lines").unionByName(
         cut.join(whole, ["high", "low"]).filter("doc_id < last").select("doc_id", "lines"))
     return lost.groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("lines")).mapInArrow(

@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -119,9 +120,8 @@ class Aligner:
         data = text.encode()
         first = self._a.encode(text, add_special_tokens=False)
         second = self._b.encode(text[1:], return_type="proto").pieces
-        a, b = np.array(first.ids, dtype=np.int64), np.array([p.id for p in second], dtype=np.int64)
-        if b"".join(map(self._a_bytes.__getitem__, first.ids)) != data or b"".join(
-                map(self._b_bytes.__getitem__, b.tolist())) != data:
+        a, b = first.ids, [p.id for p in second]
+        if b"".join(map(self._a_bytes.__getitem__, a)) != data or b"".join(map(self._b_bytes.__getitem__, b)) != data:
             if len(words) == 1:
                 yield None
                 return
@@ -131,12 +131,12 @@ class Aligner:
             return
         chars = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
         at = np.append(0, np.cumsum(1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)))
-        span = at[np.array(first.offsets, dtype=np.int64).reshape(-1, 2)]
-        a_end = _ends(span[:, 0], span[:, 1], self._a_size[a])
-        # The second tokenizer adds the first space itself, and its spans leave it out.
-        span = np.array([(p.begin, p.end) for p in second], dtype=np.int64).reshape(-1, 2) + 1
-        span[0, 0] = 0
-        b_end = _ends(span[:, 0], span[:, 1], self._b_size[b])
+        a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+        span = at[np.fromiter(chain.from_iterable(first.offsets), dtype=np.int64, count=2 * len(a))]
+        a_end = _ends(span[::2], span[1::2], self._a_size[a])
+        # The second tokenizer adds the first space itself, and its spans, which follow one another, leave it out.
+        span = np.append(0, np.fromiter((p.end for p in second), dtype=np.int64, count=len(b)) + 1)
+        b_end = _ends(span[:-1], span[1:], self._b_size[b])
         yield Aligned(a, a_end, b, b_end, np.cumsum([len(w.encode()) for w in words]))
 
 
