@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import sys
 from html.parser import HTMLParser
+from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -223,6 +224,40 @@ def html_to_xml(doc: str | None) -> str | None:
     return _parser.run(doc)
 
 
+def _first_text(element: ElementTree.Element, path: str) -> str | None:
+    """The first text node that stands directly in an element below ``element`` at ``path``."""
+    for found in element.iterfind(path):
+        for text in (found.text, *(child.tail for child in found)):
+            if text:
+                return text
+    return None
+
+
+def item_texts(doc: str, item: str, paths: list[str]) -> list[list[str | None]]:
+    """For each element at ``item``, the first text at every one of ``paths`` below it."""
+    # Comments part text nodes, so they are kept.
+    parser = ElementTree.XMLParser(target=ElementTree.TreeBuilder(insert_comments=True))
+    root = ElementTree.fromstring(html_to_xml(doc), parser)
+    return [[_first_text(found, path) for path in paths] for found in root.iterfind(item)]
+
+
+def select_items(html, item: str, first: dict[str, str]):
+    """Column expression: an array with one struct per element at ``item``, in document order.
+
+    ``first`` maps each field to a path below the element; the field is the first text node
+    directly in what the path finds, or NULL.  So values stay with the element they belong to.
+    Paths are those of ElementTree, such as ``.//div[@class='x']``.
+    """
+    paths = list(first.values())
+
+    @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+    def texts(docs: pd.Series) -> pd.Series:
+        return pd.Series([item_texts(d, item, paths) if isinstance(d, str) else None for d in docs], dtype=object)
+
+    return F.transform(texts.asNondeterministic()(html), lambda found: F.struct(
+        *[found[i].alias(name) for i, name in enumerate(first)]))
+
+
 @F.pandas_udf(T.StringType())
 def _repair_udf(docs: pd.Series) -> pd.Series:
     return pd.Series([html_to_xml(d) if isinstance(d, str) else None for d in docs],

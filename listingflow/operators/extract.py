@@ -9,15 +9,16 @@ expressions, so extraction is a single narrow stage with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.markup import repair_html
 from listingflow.functions.text import cut_price, py_strip
+from listingflow.functions.urls import absolute_url
 from listingflow.schema import (
-    ATTR_LABELS, ATTR_VALUES, ATTRIBUTE_FIELDS, FIELDS, LABEL_MAP, PRICE, TITLE,
+    ATTR_LABELS, ATTR_VALUES, ATTRIBUTE_FIELDS, FIELDS, LABEL_MAP, LINKS, NEXT, NEXT_MARKER, ORIGIN, PRICE, TITLE,
 )
 
 _XML = "_xml"
@@ -89,14 +90,47 @@ class DetailSelectors:
 SELECTORS = DetailSelectors()
 
 
-def _detail_selectors(pages: DataFrame, site: DetailSelectors) -> DataFrame:
+@dataclass(frozen=True)
+class Site:
+    """What a crawl must know of a site: its origin, where its links are, and how records read.
+
+    ``labels`` maps attribute labels to record fields; ``marker`` is what the link to a next
+    page must hold.
+    """
+
+    origin: str = ORIGIN
+    links: str = LINKS
+    next_page: str = NEXT
+    marker: str = NEXT_MARKER
+    detail: DetailSelectors = SELECTORS
+    labels: Mapping[str, str] = field(default_factory=lambda: LABEL_MAP)
+
+
+SITE = Site()
+
+
+def _detail_selectors(pages: DataFrame, site: DetailSelectors, first: Mapping[str, str] | None = None,
+                      every: Mapping[str, str] | None = None) -> DataFrame:
     return select_html(
         pages,
-        first={"_title": site.title, "_price": site.price},
-        every={"_labels": site.labels, "_values": site.values},
+        first={"_title": site.title, "_price": site.price, **(first or {})},
+        every={"_labels": site.labels, "_values": site.values, **(every or {})},
     )
 
 
+def read_as_any_kind(pages: DataFrame, site: Site = SITE) -> DataFrame:
+    """Each page read both ways, in one parse: its links and its record.
+
+    Adds ``next_url``, ``targets`` (URLs of its detail links in document order) and the thirteen
+    record fields to the input's columns without ``html``.
+    """
+    sel = _detail_selectors(pages, site.detail, {"_next": site.next_page}, {"_hrefs": site.links})
+    return listing_columns(sel, site.labels).withColumns({
+        "next_url": F.when(F.col("_next").contains(site.marker), absolute_url(F.col("_next"), site.origin)),
+        "targets": F.transform("_hrefs", lambda h: absolute_url(h, site.origin)),
+    }).drop("html", "_title", "_price", "_labels", "_values", "_next", "_hrefs")
+
+
 def extract_title(pages: DataFrame, site: DetailSelectors = SELECTORS) -> DataFrame:
     """(page_id, url, Title): the heading's first direct text node, stripped, or ''."""
     df = select_html(pages, first={"_title": site.title})

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.urls import absolute_url, host_allowed, url_host
-from listingflow.operators.extract import select_html
+from listingflow.operators.extract import SITE, Site, read_as_any_kind, select_html
 from listingflow.operators.records import first_per_key
-from listingflow.schema import LINKS, NEXT, NEXT_MARKER, ORIGIN
+from listingflow.schema import FIELDS, LINKS, NEXT, NEXT_MARKER, ORIGIN
 from listingflow.session import checkpoint
 
 
@@ -213,6 +213,39 @@ def reachable_pages(pages: DataFrame, start_urls: DataFrame, domains,
         F.col("hop").cast("int").alias("hop"))
 
 
+def records_by_run(pages: DataFrame, runs: DataFrame, site: Site = SITE) -> DataFrame:
+    """(run_id, feed_uri, started_at, record fields): what each run's crawl of its own pages extracts.
+
+    All runs are walked at once, over a graph whose nodes are pages of one run.  Of a URL that a
+    run stored repeatedly, the copy fetched first counts.  Links are followed to hosts that the
+    run allows and to pages it stored; a page reached as an index page gives no record.
+    """
+    ok = ok_pages(pages)
+    first = first_per_key(ok.select("run_id", "url", "fetched_at", "page_id"), ["run_id", "url"], ["fetched_at", "page_id"])
+    copies = ok.join(first.select("page_id"), "page_id", "left_semi").select("page_id", "run_id", "url", "html")
+    # Repeated rows of the page store are dropped once they are small.
+    read = read_as_any_kind(copies, site).dropDuplicates(["page_id"])
+    allowed = runs.select("run_id", "allowed_domains", "feed_uri", "started_at")
+
+    def node(url: str) -> Column:
+        return F.concat(F.col("run_id").cast("string"), F.lit(" "), F.col(url))
+
+    def followed(url: Column) -> Column:
+        return F.coalesce(host_allowed(url_host(url), F.col("allowed_domains")), F.lit(False))
+
+    facts = checkpoint(read.join(allowed, "run_id").withColumns({
+        "node": node("url"), "next_url": F.when(followed(F.col("next_url")), F.col("next_url")),
+        "targets": F.filter("targets", followed)}).drop("allowed_domains"))
+    stored = facts.select("node")
+    succ = facts.filter("next_url is not null").select(F.col("node").alias("src"), node("next_url").alias("dst")).join(
+        stored.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst")
+    starts = runs.select(node("start_url").alias("start")).join(stored.withColumnRenamed("node", "start"), "start", "left_semi")
+    index = checkpoint(chain_walk(succ, starts, per_start=False).select(F.col("url").alias("node")))
+    linked = facts.join(index, "node", "left_semi").select("run_id", F.explode("targets").alias("target")).select(
+        node("target").alias("node")).distinct().join(index, "node", "left_anti")
+    return facts.join(linked, "node", "left_semi").select("run_id", "feed_uri", "started_at", *FIELDS)
+
+
 def pagination_chains(pages: DataFrame, start_urls: DataFrame, base=ORIGIN) -> DataFrame:
     """(start_url, url, position, end_reason) for each start URL's pagination chain."""
     facts, succ, stored = pagination_graph(pages, base)

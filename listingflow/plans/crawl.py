@@ -11,7 +11,7 @@ from listingflow.operators import links as L
 from listingflow.operators import records as R
 from listingflow.plans.feed import segments_of
 from listingflow.plans.pages import rebuild_run_feeds
-from listingflow.schema import FIELDS, ORIGIN
+from listingflow.schema import ARABIC_LABEL_MAP, FIELDS, LABEL_MAP, ORIGIN
 from listingflow.session import new_path, write_table
 from listingflow.sources.csv_feed import write_listings_csv
 from listingflow.sources.tables import feed_at, pages_at, runs_at
@@ -136,25 +136,57 @@ def crawl_coverage_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
                         for c in ("n_linked", "n_fetched_ok", "n_gone", "n_not_stored")])
 
 
-def crawl_records(pages: DataFrame, runs: DataFrame, base: str = ORIGIN) -> DataFrame:
+def crawl_records(pages: DataFrame, runs: DataFrame, site: X.Site = X.SITE) -> DataFrame:
     """The records a crawl from the start URLs would emit: one per reached detail URL."""
-    reached = L.reachable_pages(pages, start_urls(runs), allowed_domains(runs), base)
+    reached = L.reachable_pages(pages, start_urls(runs), allowed_domains(runs), site.origin,
+                                next_path=site.next_page, links_path=site.links, marker=site.marker)
     detail = reached.filter(F.col("kind") == "detail").select("url")
     ok = L.ok_pages(pages).join(detail, "url", "left_semi")
-    recs = X.extract_listings(L.first_copies(ok)).dropDuplicates(["page_id"])
+    recs = X.extract_listings(L.first_copies(ok), site=site.detail, label_map=site.labels).dropDuplicates(["page_id"])
     return recs.select(*FIELDS)
 
 
-def crawl_to_feed(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+def crawl_to_feed(spark: SparkSession, data_dir: str, feed: str | None = None, site: X.Site = X.SITE) -> DataFrame:
     """Walk every section from its start URL, extract each reached listing once,
     and append the records to the CSV feed folder ``feed``, by default a new one.
-    Returns the records."""
-    records = write_table(crawl_records(pages_at(spark, data_dir), runs_at(spark, data_dir)),
-                          "crawl_records")
+    ``site`` fits the job to other markup and labels.  Returns the records."""
+    records = write_table(crawl_records(pages_at(spark, data_dir), runs_at(spark, data_dir), site), "crawl_records")
     write_listings_csv(records, feed or new_path(spark, "crawl_feed"))
     return records
 
 
+# The site with its Arabic pages, whose headings differ in markup.
+BILINGUAL_SITE = X.Site(detail=X.DetailSelectors(title="//h1/text()"), labels=LABEL_MAP | ARABIC_LABEL_MAP)
+
+
+def bilingual_site_to_feed(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """Crawl the site so that its Arabic pages fill the record fields as well."""
+    return crawl_to_feed(spark, data_dir, feed, BILINGUAL_SITE)
+
+
+def write_run_feeds(records: DataFrame, folder: str) -> None:
+    """Append the records of crawl runs to the feeds that the runs name, below ``folder``.
+
+    Runs of one feed follow one another by start time, over part files in the order of their
+    names.  Earlier records stay.  There is one write per feed, however many runs it has.
+    """
+    order = ["started_at", "run_id", "Link"]
+    feeds = [r[0] for r in records.select("feed_uri").distinct().collect()]
+    for feed in sorted(feeds):
+        own = records.filter(F.col("feed_uri") == feed)
+        write_listings_csv(own.repartitionByRange(*order).sortWithinPartitions(*order), f"{folder}/{feed}")
+
+
+def replay_runs_to_named_feeds(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Replay every crawl run over the pages it stored and append its records to its own feed.
+
+    Feeds are written below ``folder``, by default a new one.  Returns the records of all runs.
+    """
+    records = write_table(L.records_by_run(pages_at(spark, data_dir), runs_at(spark, data_dir)), "run_records")
+    write_run_feeds(records, folder or new_path(spark, "run_feeds"))
+    return records.select("run_id", "feed_uri", *FIELDS)
+
+
 def feed_pages_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run with stored pages: its feed against a re-extraction of its pages."""
     feed = segments_of(feed_at(spark, data_dir), runs_at(spark, data_dir))

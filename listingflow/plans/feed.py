@@ -105,7 +105,8 @@ def segments_of(feed: DataFrame, runs: DataFrame) -> DataFrame:
     return seg.join(nth, ["feed_file", "segment"], "left")
 
 
-def _records_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid feed lines with the run that wrote each."""
     seg = segments_of(feed_at(spark, data_dir), runs_at(spark, data_dir))
     return seg.filter(R.feed_reason().isNull())
 
@@ -125,7 +126,7 @@ def feed_rerun_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     The previous line of the same Link in the same file is found with id-bucketed
     running maxima, so a Link repeated very often is never one task's whole group.
     """
-    recs = _records_with_runs(spark, data_dir).withColumn(
+    recs = records_with_runs(spark, data_dir).withColumn(
         "_rec", F.struct("line_id", *[F.col(f).alias(f"_p{f}") for f in FIELDS]))
     with_prev = running_max_before(recs, ["feed_file", "Link"], "line_id", "_rec", "_prev")
     with_prev = (with_prev.withColumns({f"_p{f}": F.col("_prev")[f"_p{f}"] for f in FIELDS})
@@ -148,7 +149,7 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     values = [c for c in TYPED_COLUMNS if c != "link"]
     key = ["feed_file", "link"]
-    lines = R.type_listings(_records_with_runs(spark, data_dir), keep=("feed_file", "line_id", "run_id"))
+    lines = R.type_listings(records_with_runs(spark, data_dir), keep=("feed_file", "line_id", "run_id"))
     lines = running_max_before(
         lines.withColumn("_rec", F.struct("line_id", *values)), key, "line_id", "_rec", "_prev")
     same = F.col("_prev").isNotNull()
@@ -235,7 +236,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per Link: runs that wrote it, first and last run start, first and last line."""
-    recs = _records_with_runs(spark, data_dir)
+    recs = records_with_runs(spark, data_dir)
     runs = runs_at(spark, data_dir).select("run_id", "started_at")
     j = recs.select("Link", "line_id", "run_id").join(runs, "run_id", "left")
     return j.groupBy(F.col("Link").alias("link")).agg(
@@ -248,7 +249,7 @@ def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delisted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links absent from every later normally finished run of the same feed."""
-    recs = _records_with_runs(spark, data_dir).filter(F.col("run_id").isNotNull())
+    recs = records_with_runs(spark, data_dir).filter(F.col("run_id").isNotNull())
     runs = runs_at(spark, data_dir)
     seen = recs.select("Link", "run_id").distinct().join(
         runs.select("run_id", "started_at", "feed_uri"), "run_id")

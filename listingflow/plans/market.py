@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 from listingflow.functions.urls import canonical_link
 from listingflow.operators import market as M
 from listingflow.operators.components import connected_components
+from listingflow.operators.names import near_names
+from listingflow.operators.star import star_schema
 from listingflow.plans.feed import current, valid_lines
 from listingflow.schema import PY_WHITESPACE
-from listingflow.session import write_table
+from listingflow.session import new_path, write_table
+
+# Dimension tables of the dashboard: the facts' key column and the columns that it stands for.
+DASHBOARD_DIMENSIONS = {
+    "models": ("model_key", ["make", "model"]),
+    "cities": ("city_key", ["city"]),
+    "features": ("feature_key", ["fuel", "transmission", "color", "trim_class", "body_style"]),
+}
 
 _WS = "".join(f"\\x{{{ord(c):x}}}" for c in PY_WHITESPACE)
 
@@ -311,6 +320,30 @@ def distinct_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("car_id", "n_links", "min_price", "max_price", "last.*")
 
 
+def misspelt_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand names, and model names of one brand, that are one typing error apart.
+
+    Names are compared without regard to case and outer white space.
+    """
+    named = current(spark, data_dir, ["make", "model"]).select(
+        *[F.nullif(M.normalized_name(c), F.lit("")).alias(c) for c in ("make", "model")]).filter("make is not null")
+    counts = write_table(named.groupBy("make", "model").agg(F.count(F.lit(1)).alias("n")), "name_counts")
+    makes = counts.groupBy(F.col("make").alias("name")).agg(F.sum("n").alias("n")).withColumn("make", F.lit(None).cast("string"))
+    models = counts.filter("model is not null").withColumnRenamed("model", "name")
+    found = [near_names(names, "make").withColumn("field", F.lit(field)) for field, names in (("make", makes), ("model", models))]
+    return found[0].unionByName(found[1]).select("field", "make", "rare_name", "common_name", "n_rare", "n_common")
+
+
+def dashboard_star_schema(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Current listings as facts, with dimension tables for model, city and features.
+
+    Writes all four tables below ``folder``, by default a new one, and returns the facts.
+    """
+    tables = star_schema(current(spark, data_dir), DASHBOARD_DIMENSIONS, folder or new_path(spark, "dashboard_star"))
+    return tables["facts"].select(
+        "link", "line_id", "title", "model_key", "city_key", "feature_key", "price", "km", "used_since")
+
+
 def approx_price_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles per brand with rank error at most n/10000, in bounded memory."""
     rows = current(spark, data_dir, _COLS_APPROX_PRICE_QUANTILES_BY_MAKE)

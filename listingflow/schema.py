@@ -34,6 +34,21 @@ LABEL_MAP = {
     "City": "City",
 }
 
+# The same labels as the site's Arabic pages write them, and one in lower case.
+ARABIC_LABEL_MAP = {
+    "make": "Make",
+    "الماركة": "Make",
+    "الموديل": "Model",
+    "سنة الصنع": "Used_since",
+    "الكيلومترات": "Km",
+    "ناقل الحركة": "Transmission",
+    "الوقود": "Fuel",
+    "اللون": "Color",
+    "الشكل": "Body_style",
+    "الفئة": "Class",
+    "المدينة": "City",
+}
+
 # Feed field -> typed column name.
 TYPED_NAMES = {
     "Title": "title", "Price": "price", "Make": "make", "Model": "model",
@@ -52,6 +67,11 @@ PRICE = "//div[@class='usedUnitPriceNumb']//span[@class='usedUnitCarPrice']/text
 ATTR_LABELS = "//div[@class='DescDataItem']//span[@class='DescDataSubTit']/text()"
 ATTR_VALUES = "//div[@class='DescDataItem']//span[@class='DescDataVal']/text()"
 
+# The element around one label and its value, and the two below it (ElementTree paths).
+ATTRIBUTE_ITEM = ".//div[@class='DescDataItem']"
+ITEM_LABEL = ".//span[@class='DescDataSubTit']"
+ITEM_VALUE = ".//span[@class='DescDataVal']"
+
 # Origin prefixed to relative hrefs, and the substring a next-page href must hold.
 ORIGIN = "https://eg.carsouq.example"
 NEXT_MARKER = "page"
