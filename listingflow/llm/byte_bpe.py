@@ -1,29 +1,61 @@
 """Byte-level BPE encoding that encodes each distinct word of the corpus once.
 
 Documents are taken in blocks.  A block lists its distinct pre-tokens with a code each, and
-keeps the codes in text order as positions.  The lists of all blocks are shuffled by word, so
-each distinct word is encoded in one place, and its ids go back to every block that holds it,
-where the documents are put together by position.
+keeps the codes in text order as positions.  The lists are dealt out by the hash of the word, in
+bundles, so each distinct word is encoded in one place, and its ids go back in bundles to every
+block that holds it, where the documents are put together by position.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.pretokens import Pretokens, spread
+from listingflow.llm.pretokens import Pretokens
 from listingflow.llm.sequences import binary_array, flat, pieces
 from listingflow.llm.tables import table
 from listingflow.llm.vocabulary import ranks, read_file, vocabulary_file
 
-BLOCK_BYTES = 16 << 20
-_WORDS = "block long, code int, word string"
-_BLOCKS = "block long, code int, data binary"
+BLOCK_BYTES = 8 << 20
+# Words travel in as many bundles per block as this many bits of their hash can name.
+BUNDLE_BITS = 9
+# Words whose ids one task remembers at a time.
+MOST_KNOWN = 300_000
+_ROWS = "block long, bundle int, data binary"
+
+
+def _pack(x: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, like bytes side by side, behind their count."""
+    planes = np.ascontiguousarray(x.view(np.uint8).reshape(-1, x.itemsize).T)
+    return len(x).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes, dtype: str) -> np.ndarray:
+    size, n = np.dtype(dtype).itemsize, int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], decompressed_size=size * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(size, -1).T).view(dtype).ravel()
+
+
+def _join(parts: list[bytes]) -> bytes:
+    """Some byte strings as one, with their lengths."""
+    return b"".join([len(parts).to_bytes(4, "little"), *[len(p).to_bytes(4, "little") for p in parts], *parts])
+
+
+def _split(data: bytes) -> list[bytes]:
+    n = int.from_bytes(data[:4], "little")
+    ends = np.cumsum(np.frombuffer(data[4:4 * n + 4], dtype="<u4").astype(np.int64)) + 4 * n + 4
+    return [data[a:b] for a, b in zip([4 * n + 4, *ends[:-1].tolist()], ends.tolist())]
+
+
+def _row(block: int, bundle: int, data: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block], pa.int64()), pa.array([bundle], pa.int32()), pa.array([data], pa.binary())], ["block", "bundle", "data"])
 
 
 class _Block:
@@ -51,12 +83,18 @@ class _Block:
         self.sizes.append(np.diff(tokens.bounds))
         self.size += piece.column("text").nbytes
 
+    def bundles(self) -> np.ndarray:
+        """The bundle of each word."""
+        hashes = np.fromiter(self.codes, dtype=np.uint64, count=len(self.codes))
+        return (hashes >> np.uint64(64 - BUNDLE_BITS)).astype("<u2")
+
     def name(self) -> int:
         """A name that rests on the block's content alone, so a repeated scan gives it again."""
-        parts = [np.concatenate(x).tobytes() for x in (self.docs, self.sizes, self.order)]
         digest = hashlib.blake2b(digest_size=8)
-        for part in (*parts, "\0".join(self.words).encode()):
-            digest.update(part)
+        for x in (self.docs, self.sizes, self.order):
+            digest.update(np.concatenate(x).tobytes())
+        for word in self.words:
+            digest.update(word.encode() + b"\0")
         return int.from_bytes(digest.digest(), "little", signed=True)
 
 
@@ -72,27 +110,23 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each block, in the order of their codes within every bundle."""
     for block in _blocks(batches):
-        n = len(block.words)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([block.name()] * n, pa.int64()), pa.array(np.arange(n, dtype=np.int32)),
-             pa.array(block.words, pa.string())], ["block", "code", "word"])
-
-
-def _planes(x: np.ndarray) -> bytes:
-    """Compressed bytes of 32-bit codes, like bytes side by side."""
-    return pa.compress(np.ascontiguousarray(x.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(),
-                       codec="zstd", asbytes=True)
+        name, bundle = block.name(), block.bundles()
+        order = np.argsort(bundle, kind="stable")
+        numbers, first = np.unique(bundle[order], return_index=True)
+        for number, codes in zip(numbers.tolist(), np.split(order, first[1:])):
+            words = [block.words[c].encode() for c in codes.tolist()]
+            text = b"".join(words)
+            sizes = np.fromiter(map(len, words), dtype="<u4", count=len(words))
+            yield _row(name, number, _join([_pack(sizes), _pack(np.frombuffer(text, dtype=np.uint8))]))
 
 
 def _list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
         docs, sizes, order = (np.concatenate(x) for x in (block.docs, block.sizes, block.order))
-        head = np.array([len(docs), len(order)], dtype=np.int64).tobytes()
-        data = head + docs.astype(np.int64).tobytes() + sizes.astype(np.int64).tobytes() + _planes(order)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([block.name()], pa.int64()), pa.array([-1], pa.int32()), pa.array([data], pa.binary())],
-            ["block", "code", "data"])
+        yield _row(block.name(), -1, _join([
+            _pack(docs.astype("<i8")), _pack(sizes.astype("<i8")), _pack(order.astype("<u4")), _pack(block.bundles())]))
 
 
 def _encode(vocabulary: bytes, pattern: str = r"(?s).+"):
@@ -100,57 +134,72 @@ def _encode(vocabulary: bytes, pattern: str = r"(?s).+"):
         import tiktoken
 
         own = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks(vocabulary), special_tokens={})
-        last, ids = None, b""
-        for batch in batches:
+        last, known = None, {}
+        for batch in pieces(batches, "data"):
             out = []
-            for word in batch.column("word").to_pylist():
-                if word != last:
-                    last, ids = word, np.array(own.encode_ordinary(word), dtype=np.int32).tobytes()
-                out.append(ids)
+            for bundle, data in zip(batch.column("bundle").to_pylist(), batch.column("data").to_pylist()):
+                if bundle != last or len(known) > MOST_KNOWN:
+                    last, known = bundle, {}
+                sizes, text = _split(data)
+                text, ends = _unpack(text, "u1").tobytes(), np.cumsum(_unpack(sizes, "<u4").astype(np.int64)).tolist()
+                found = []
+                for first, end in zip([0, *ends], ends):
+                    word = text[first:end]
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = own.encode_ordinary(word.decode())
+                    found.append(ids)
+                out.append(_join([_pack(np.fromiter(map(len, found), dtype="<u4", count=len(found))),
+                                  _pack(np.fromiter(chain.from_iterable(found), dtype="<u4"))]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("code"), pa.array(out, pa.binary())], ["block", "code", "data"])
+                [batch.column("block"), batch.column("bundle"), pa.array(out, pa.binary())], ["block", "bundle", "data"])
     return encode
 
 
+def _documents(name: int, plan: bytes, bundles: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """The documents of a block from its positions and the ids of its words."""
+    docs, sizes, order, bundle = (_unpack(x, t) for x, t in zip(_split(plan), ("<i8", "<i8", "<u4", "<u2")))
+    lengths, ids = zip(*map(_split, bundles)) if bundles else ((), ())
+    size = np.concatenate([np.zeros(0, "<u4"), *[_unpack(x, "<u4") for x in lengths]]).astype(np.int64)
+    items = np.concatenate([np.zeros(0, "<u4"), *[_unpack(x, "<u4") for x in ids]]).astype(np.int32)
+    if len(size) != len(bundle):
+        raise ValueError(f"block {name} misses words: the documents changed between two reads")
+    # Words come bundle by bundle; their codes tell where each stands.
+    start, n = np.empty(len(size), dtype=np.int64), np.empty(len(size), dtype=np.int64)
+    by_bundle = np.argsort(bundle, kind="stable")
+    start[by_bundle], n[by_bundle] = np.cumsum(size) - size, size
+    ends = np.append(0, np.cumsum(sizes))
+    for first in range(0, len(docs), 500):
+        last = min(len(docs), first + 500)
+        codes = order[ends[first]:ends[last]]
+        bounds = np.append(0, np.cumsum(n[codes]))
+        own = items[np.repeat(start[codes] - bounds[:-1], n[codes]) + np.arange(bounds[-1])]
+        rows = bounds[ends[first:last + 1] - ends[first]].astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs[first:last]), pa.ListArray.from_arrays(pa.array(rows), pa.array(own))], ["doc_id", "ids"])
+
+
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ordered by block and code: each block's positions first, then its words' ids.
+    """Rows ordered by block and bundle: each block's positions first, then the ids of its words.
 
-    Blocks of the same rows share a name, so their positions and words come several times over.
+    Blocks of the same rows share a name, so their positions and bundles come several times over.
     """
-    def finish(name: int, plan: bytes, values: list[bytes]) -> Iterator[pa.RecordBatch]:
-        n, total = np.frombuffer(plan[:16], dtype=np.int64).tolist()
-        docs = np.frombuffer(plan[16:16 + 8 * n], dtype=np.int64)
-        sizes = np.frombuffer(plan[16 + 8 * n:16 + 16 * n], dtype=np.int64)
-        raw = pa.decompress(plan[16 + 16 * n:], decompressed_size=4 * total, codec="zstd", asbytes=True)
-        order = np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
-        if total and int(order.max()) >= len(values):
-            raise ValueError(f"block {name} misses words: the documents changed between two reads")
-        ends = np.append(0, np.cumsum(sizes))
-        for first in range(0, n, 500):
-            last = min(n, first + 500)
-            ids, bounds = spread(values, order[ends[first]:ends[last]].astype(np.int64))
-            rows = bounds[ends[first:last + 1] - ends[first]].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[first:last]), pa.ListArray.from_arrays(pa.array(rows), pa.array(ids))],
-                ["doc_id", "ids"])
-
-    name, plan, values, times = None, b"", [], 0
-    for batch in batches:
-        for block, code, data in zip(*(batch.column(c).to_pylist() for c in ("block", "code", "data"))):
-            if code < 0 and block == name:
-                times += 1
-            elif code < 0:
+    name, plan, last, bundles, times = None, b"", -1, [], 0
+    for batch in pieces(batches, "data"):
+        for block, bundle, data in zip(*(batch.column(c).to_pylist() for c in ("block", "bundle", "data"))):
+            if block != name:
                 for _ in range(times):
-                    yield from finish(name, plan, values)
-                name, plan, values, times = block, data, [], 1
-            elif times > 1 and block == name and code == len(values) - 1:
-                continue
-            elif block != name or code != len(values):
-                raise ValueError(f"block {block} has no positions: the documents changed between two reads")
-            else:
-                values.append(data)
+                    yield from _documents(name, plan, bundles)
+                if bundle >= 0:
+                    raise ValueError(f"block {block} has no positions: the documents changed between two reads")
+                name, plan, last, bundles, times = block, data, -1, [], 1
+            elif bundle < 0:
+                times += 1
+            elif bundle != last:
+                last = bundle
+                bundles.append(data)
     for _ in range(times):
-        yield from finish(name, plan, values)
+        yield from _documents(name, plan, bundles)
 
 
 def encode_documents(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -163,10 +212,10 @@ def encode_documents(documents: DataFrame, vocabulary: str | None = None) -> Dat
     """
     content = read_file(vocabulary or vocabulary_file("byte_bpe_50k.tiktoken"))
     docs = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = docs.mapInArrow(_list_words, _WORDS).repartition("word").sortWithinPartitions("word")
-    ids = words.mapInArrow(_encode(content), _BLOCKS)
-    return (docs.mapInArrow(_list_positions, _BLOCKS).unionByName(ids)
-            .repartition("block").sortWithinPartitions("block", "code")
+    words = docs.mapInArrow(_list_words, _ROWS).repartition("bundle").sortWithinPartitions("bundle")
+    ids = words.mapInArrow(_encode(content), _ROWS)
+    return (docs.mapInArrow(_list_positions, _ROWS).unionByName(ids)
+            .repartition("block").sortWithinPartitions("block", "bundle")
             .mapInArrow(_assemble, "doc_id long, ids array<int>"))
 
 
