@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import parse_price, utc_date
+from listingflow.operators.price_index import repeat_price_index
 from listingflow.operators.survival import time_to_leave
 from listingflow.plans.feed import current, delisted_listings, listing_lifetime, records_with_runs
+from listingflow.plans.market import cars_of_links
 from listingflow.session import write_table
 from listingflow.sources.tables import runs_at
 
@@ -73,3 +75,16 @@ def market_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return events[0].union(events[1]).union(events[2]).groupBy("month", "make").agg(
         F.sum("new").alias("n_new"), F.sum("gone").alias("n_gone"), F.sum("listed").alias("n_listed"),
         F.median("price").alias("median_price"))
+
+
+def repeat_advert_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index from cars that are advertised in several months.
+
+    A car's price in a month is that of its newest line written then, under whichever Link.
+    """
+    _, cars = cars_of_links(spark, data_dir)
+    runs = runs_at(spark, data_dir).select("run_id", _month("started_at").alias("month"))
+    lines = records_with_runs(spark, data_dir).join(runs, "run_id").select(
+        F.col("Link").alias("link"), "month", "line_id", parse_price("Price").alias("price")).filter("price > 0")
+    newest = lines.join(cars, "link").groupBy("car_id", "month").agg(F.max_by("price", "line_id").alias("price"))
+    return repeat_price_index(newest)

@@ -295,13 +295,12 @@ def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.near_duplicate_listings(current(spark, data_dir, _COLS_NEAR_DUPLICATE_LISTINGS))
 
 
-def distinct_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Real cars behind the current listings, so that a car advertised repeatedly counts once.
+def cars_of_links(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Real cars behind the current listings, and the car of each Link; both written as tables.
 
     Listings show one car when their links differ only by slash or query string, or when brand,
     model, year, mileage and city are all known and equal; chains of such matches are one car.
-    Every listing is tied to the first listing of its group instead of to all others.  The car
-    of each link is also written as a table of its own.
+    Every listing is tied to the first listing of its group instead of to all others.
     """
     rows = write_table(current(spark, data_dir, _COLS_NEAR_DUPLICATE_LISTINGS).withColumn(
         "canon", canonical_link(F.col("link"))), "current_listings")
@@ -316,8 +315,13 @@ def distinct_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     out = write_table(rows.groupBy("car").agg(
         F.min("link").alias("car_id"), F.count("*").alias("n_links"), F.min("price").alias("min_price"),
         F.max("price").alias("max_price"), F.max(F.struct("line_id", *traits)).alias("last")), "cars")
-    write_table(rows.join(out, "car").select("link", "car_id"), "car_of_link")
-    return out.select("car_id", "n_links", "min_price", "max_price", "last.*")
+    links = write_table(rows.join(out, "car").select("link", "car_id"), "car_of_link")
+    return out.select("car_id", "n_links", "min_price", "max_price", "last.*"), links
+
+
+def distinct_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real cars behind the current listings, so that a car advertised repeatedly counts once."""
+    return cars_of_links(spark, data_dir)[0]
 
 
 def misspelt_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """Scans of the stored crawl tables with declared schemas.
 
-The schema is declared, never inferred.  For Parquet the file footer is checked
-first (a cheap metadata read), so a missing column or a column of another type
-fails the scan instead of turning into NULLs.
+The schema is declared, never inferred.  For Parquet every file is checked first, so a
+missing column or a column of another type in any of them fails the scan instead of turning
+into NULLs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow.schema import FEED_SCHEMA, PAGE_SCHEMA, RUN_SCHEMA
@@ -37,11 +42,48 @@ def check_schema(found: T.StructType, declared: T.StructType) -> None:
                 f"expected {f.dataType.simpleString()}")
 
 
+# A value per column type that no stored row holds, as SQL.
+ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "string": r"'\u0000absent'",
+    "timestamp": "TIMESTAMP '0001-01-01 00:00:00'",
+    "array<string>": r"array('\u0000absent')",
+}
+
+
+def check_files(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Raise ``SchemaMismatch`` unless every Parquet file at ``path`` has each declared column and type.
+
+    Spark reads all footers in a job and merges their types.  A column that only some files have
+    is then found by its default: files without it give a value that is never stored, while the
+    other files are left out by their statistics.  Texts written without statistics are read.
+    """
+    try:
+        every = spark.read.option("mergeSchema", "true").parquet(path)
+    except Py4JJavaError as e:
+        reason = str(e.java_exception)
+        if "CANNOT_MERGE_SCHEMAS" not in reason:
+            raise
+        raise SchemaMismatch(f"files differ in a column's type: {reason}") from e
+    check_schema(every.schema, declared)
+    if len(every.inputFiles()) < 2:
+        return
+    absent = {f.name: ABSENT[f.dataType.simpleString()] for f in declared.fields}
+    marked = T.StructType([T.StructField(f.name, f.dataType, True, {
+        "EXISTS_DEFAULT": absent[f.name], "CURRENT_DEFAULT": absent[f.name]}) for f in declared.fields])
+    missing = [(F.col(name) == F.expr(value)) for name, value in absent.items()]
+    found = spark.read.schema(marked).parquet(path).filter(reduce(or_, missing)).select(
+        "_metadata.file_path", F.array_compact(F.array(*[F.when(m, F.lit(n)) for m, n in zip(missing, absent)])).alias("columns")).first()
+    if found:
+        raise SchemaMismatch(f"missing columns {', '.join(found['columns'])} in {found['file_path']}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                format: str = "parquet") -> DataFrame:
     """Read ``path`` with the declared ``schema``; fail on a schema mismatch."""
     if format == "parquet":
-        check_schema(spark.read.parquet(path).schema, schema)
+        check_files(spark, path, schema)
         return spark.read.schema(schema).parquet(path)
     if format == "json":
         return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

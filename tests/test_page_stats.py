@@ -1,6 +1,10 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from listingflow.plans import pages as P
+from listingflow.schema import PAGE_SCHEMA
+from listingflow.sources.tables import pages_at
 from reference_rows import assert_same
 
 CASES = [
@@ -33,6 +37,35 @@ def test_scan_fails_on_schema_mismatch(spark, tmp_path):
         scan_pages(spark, str(tmp_path / "p"))
 
 
+@pytest.mark.parametrize("name", [*PAGE_SCHEMA.names, None])
+def test_one_file_without_a_column_fails_the_scan(spark, sf01, tmp_path, name):
+    from listingflow.sources.tables import SchemaMismatch, scan_pages
+    pages, path = pages_at(spark, sf01), str(tmp_path / "pages")
+    pages.coalesce(2).write.parquet(path)
+    pages.limit(3).drop(*[name] if name else []).write.mode("append").parquet(path)
+    if name is None:
+        assert scan_pages(spark, path).count() == pages.count() + 3
+        return
+    with pytest.raises(SchemaMismatch, match=name):
+        scan_pages(spark, path)
+
+
+def test_one_file_with_another_type_fails_the_scan(spark, sf01, tmp_path):
+    from listingflow.sources.tables import SchemaMismatch, scan_pages
+    pages, path = pages_at(spark, sf01), str(tmp_path / "pages")
+    pages.coalesce(2).write.parquet(path)
+    pages.limit(3).withColumn("status", F.col("status").cast("string")).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="status"):
+        scan_pages(spark, path)
+
+
+def test_runs_over_several_files(spark, sf01, tmp_path):
+    from listingflow.sources.tables import runs_at, scan_runs
+    for _ in range(2):
+        runs_at(spark, sf01).write.mode("append").parquet(str(tmp_path / "runs"))
+    assert scan_runs(spark, str(tmp_path / "runs")).count() == 2 * runs_at(spark, sf01).count()
+
+
 def test_listing_price_index_matches_python(spark, sf01):
     import datetime
     import statistics
