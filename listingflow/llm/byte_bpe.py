@@ -202,6 +202,14 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _documents(name, plan, bundles)
 
 
+def _encoded(documents: DataFrame, vocabulary: bytes) -> DataFrame:
+    """The positions of every block, followed by the ids of its words."""
+    docs = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    words = docs.mapInArrow(_list_words, _ROWS).repartition("bundle").sortWithinPartitions("bundle")
+    return (docs.mapInArrow(_list_positions, _ROWS).unionByName(words.mapInArrow(_encode(vocabulary), _ROWS))
+            .repartition("block").sortWithinPartitions("block", "bundle"))
+
+
 def encode_documents(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """(doc_id, ids) with the byte-level BPE ids of every text.
 
@@ -211,12 +219,7 @@ def encode_documents(documents: DataFrame, vocabulary: str | None = None) -> Dat
     the job fails.
     """
     content = read_file(vocabulary or vocabulary_file("byte_bpe_50k.tiktoken"))
-    docs = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = docs.mapInArrow(_list_words, _ROWS).repartition("bundle").sortWithinPartitions("bundle")
-    ids = words.mapInArrow(_encode(content), _ROWS)
-    return (docs.mapInArrow(_list_positions, _ROWS).unionByName(ids)
-            .repartition("block").sortWithinPartitions("block", "bundle")
-            .mapInArrow(_assemble, "doc_id long, ids array<int>"))
+    return _encoded(documents, content).mapInArrow(_assemble, "doc_id long, ids array<int>")
 
 
 def _decode(vocabulary: bytes):
@@ -251,6 +254,14 @@ def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(_decode(content), "doc_id long, ids array<int>, decoded binary")
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, ids, decoded): ``encode_documents`` and ``decode_ids`` in one pass over each block."""
+    content = read_file(vocabulary or vocabulary_file("byte_bpe_50k.tiktoken"))
+    decode = _decode(content)
+    return _encoded(documents, content).mapInArrow(
+        lambda rows: decode(_assemble(rows)), "doc_id long, ids array<int>, decoded binary")
+
+
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("ids")
@@ -267,5 +278,9 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the corpus, decode it again, and give digests of the ids and of the decoded bytes."""
-    return decode_ids(encode_documents(table(spark, data_dir, "documents"))).mapInArrow(
-        _digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    content = read_file(vocabulary_file("byte_bpe_50k.tiktoken"))
+    decode = _decode(content)
+    # One pass, so that only digests leave the task.
+    return _encoded(table(spark, data_dir, "documents"), content).mapInArrow(
+        lambda rows: _digest(decode(_assemble(rows))),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

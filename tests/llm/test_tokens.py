@@ -1,15 +1,17 @@
 """Token ids, files and counts against the tokenizer libraries and plain longest match."""
 
+import hashlib
 import json
 import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from listingflow.llm.byte_bpe import decode_ids, encode_documents
+from listingflow.llm.byte_bpe import byte_bpe, decode_ids, encode_and_decode, encode_documents
 from listingflow.llm.token_files import read_token_ids, token_index, write_token_ids
 from listingflow.llm.vocabulary import ranks, read_file, vocabulary_file
 from listingflow.llm.word_pieces import PieceCounter, count_word_pieces
@@ -35,9 +37,22 @@ def test_encoding_and_decoding(documents, odd):
         assert bytes(found[i].decoded) == (text or "").encode()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_digests_of_the_corpus(spark, data_root, folder):
+    own = tiktoken.Encoding("own", pat_str=PATTERN, special_tokens={},
+                            mergeable_ranks=ranks(read_file(vocabulary_file("byte_bpe_50k.tiktoken"))))
+    docs = pd.read_parquet(f"{data_root}/{folder}/documents.parquet")
+    found = {r.doc_id: tuple(r)[1:] for r in byte_bpe(spark, f"{data_root}/{folder}").collect()}
+    assert len(found) == len(docs)
+    for doc, text in zip(docs.doc_id, docs.text):
+        ids = own.encode_ordinary(text or "")
+        assert found[doc] == (len(ids), *(hashlib.sha256(x).hexdigest() for x in (
+            np.array(ids, "<u4").tobytes(), (text or "").encode())))
+
+
 def test_repeated_rows_in_separate_partitions(spark):
     rows = spark.createDataFrame([(3, "a b a"), (4, None)], "doc_id long, text string").coalesce(1)
-    found = decode_ids(encode_documents(rows.unionByName(rows).unionByName(rows))).collect()
+    found = encode_and_decode(rows.unionByName(rows).unionByName(rows)).collect()
     assert sorted((r.doc_id, bytes(r.decoded)) for r in found) == [(3, b"a b a")] * 3 + [(4, b"")] * 3
 
 
