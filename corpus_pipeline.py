@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.byte_bpe import decode_ids, encode_documents
+from listingflow.llm.byte_bpe import encode_and_decode
 from listingflow.llm.decontamination import benchmark_matches
 from listingflow.llm.jaccard_join import similar_groups
 from listingflow.llm.personal_data import find_personal_data, learn_secrets, redact
@@ -43,7 +43,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, n_bytes): byte-level BPE ids and the length of what they decode to."""
-    return decode_ids(encode_documents(docs)).select(
+    return encode_and_decode(docs).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.octet_length("decoded").alias("n_bytes"))
 
 
