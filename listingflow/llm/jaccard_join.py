@@ -23,6 +23,8 @@ from listingflow.session import write_table
 
 # Counts are kept by hash range: a table of fixed size, whatever the corpus holds.
 COUNT_BITS = 16
+# Wanted documents are marked by hash range, likewise in a table of fixed size.
+WANTED_BITS = 25
 # Grams in a block of sets that one task compares with another block.
 BLOCK_GRAMS = 1 << 18
 _CELLS = 256
@@ -94,14 +96,39 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc = piece.column("doc_id").to_numpy()[row]
         before = np.where(at == 0, mix(doc.astype(np.uint64)).view(np.int64), before)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(grams), pa.array(at.astype(np.int32)), pa.array((before >> 32).astype(np.int32)),
+            [pa.array(grams), pa.array(at.astype(np.int32)), pa.array(before),
              *(piece.column(c).take(take) for c in ("doc_id", "n", *_SKETCH))],
             ["gram", "at", "before", "doc_id", "n", *_SKETCH])
 
 
-def _sets(size: int):
+def _wanted(ids: DataFrame) -> np.ndarray:
+    """One bit per range of document hashes: whether any of ``ids`` lies there."""
+    cell = f"shiftrightunsigned(xxhash64(doc_id), {64 - WANTED_BITS})"
+    found = ids.groupBy(F.expr(f"cast({cell} div 64 as int)").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({cell} % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(1 << WANTED_BITS - 6, dtype=np.int64)
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return bits.view(np.uint8)
+
+
+def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(doc_id, grams): the gram sets of the documents ``ids``, and of some others.
+
+    Most other documents are passed over where they are stored, so their texts are not shuffled.
+    """
+    return docs.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(
+        _sets(size, _wanted(ids)), "doc_id long, grams binary")
+
+
+def _sets(size: int, wanted: np.ndarray):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        among = np.unpackbits(wanted, bitorder="little").view(bool)
+        for batch in batches:
+            cells = batch.column("hash").to_numpy().view(np.uint64) >> np.uint64(64 - WANTED_BITS)
+            yield from found(batch.filter(pa.array(among[cells.astype(np.int64)])))
+
+    def found(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for piece in pieces([batch]):
             row, grams = gram_sets(piece.column("text"), size)
             bounds = np.append(0, np.cumsum(np.bincount(row, minlength=piece.num_rows)))
             yield pa.RecordBatch.from_arrays(
@@ -141,7 +168,7 @@ def _first_shared(percent: int) -> str:
 
 def _spelled(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(
-        _spell, "gram long, at int, before int, doc_id long, n long, p0 long, p1 long, p2 long, p3 long")
+        _spell, "gram long, at int, before long, doc_id long, n long, p0 long, p1 long, p2 long, p3 long")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -168,8 +195,7 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
     """Those of the pairs (a, b) whose full sets are alike enough, as a stored table."""
     pairs = write_table(pairs, "candidates")
     ends = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    grams = write_table(docs.join(ends, "doc_id", "left_semi").mapInArrow(
-        _sets(size), "doc_id long, grams binary"), "grams")
+    grams = write_table(_sets_of(docs, ends, size), "grams")
     return write_table(
         pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
         .mapInArrow(_verify(percent), "a long, b long"), "links")
@@ -269,8 +295,8 @@ def _neighbours(docs: DataFrame, classes: DataFrame, groups: DataFrame, size: in
     blocks = members.groupBy("component_id").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("blocks"))
     members = members.join(blocks, "component_id").withColumn("block", F.expr("pmod(xxhash64(first), blocks)"))
     members = write_table(members, "members")
-    grams = docs.join(members.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-        _sets(size), "first long, grams binary").dropDuplicates(["first"])
+    grams = _sets_of(docs, members.select(F.col("first").alias("doc_id")), size).toDF("first", "grams")
+    grams = grams.join(members.select("first"), "first", "left_semi").dropDuplicates(["first"])
     return members.join(grams, "first").withColumn(
         "other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "component_id", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
