@@ -26,7 +26,7 @@ COUNT_BITS = 16
 # Wanted documents are marked by hash range, likewise in a table of fixed size.
 WANTED_BITS = 25
 # Grams in a block of sets that one task compares with another block.
-BLOCK_GRAMS = 1 << 18
+BLOCK_GRAMS = 1 << 19
 _CELLS = 256
 _SKETCH = ["p0", "p1", "p2", "p3"]
 _KEY = ["n", "own", *_SKETCH]
