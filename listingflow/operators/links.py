@@ -10,7 +10,8 @@ lineage through the shared checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,39 +140,49 @@ def chain_walk(succ: DataFrame, starts: DataFrame, per_start: bool) -> DataFrame
     ``succ`` has (src, dst): at most one row per src.  ``starts`` has (start).
     With ``per_start`` the result is (start, url, pos) for every node on each
     start's chain; otherwise (url, pos) with the distance from the nearest start.
+    """
+    origin = F.col("start") if per_start else F.lit(None).cast("string")
+    reached = starts.select(origin.alias("start"), F.col("start").alias("url"),
+                            F.lit(0).alias("pos")).dropDuplicates(["start", "url"])
+    out = spread(succ.select("src", "dst", F.lit(1).alias("len")), reached, operator.add)
+    return out if per_start else out.drop("start")
+
+
+def spread(jump: DataFrame, reached: DataFrame, extend: Callable[[Column, Column], Column]) -> DataFrame:
+    """Carry values along a functional graph; every node keeps the lowest that reaches it.
+
+    ``jump`` has (src, dst, len), at most one row per src; ``reached`` has (start, url, pos),
+    one row per start and url.  A value ``pos`` that goes over an edge becomes
+    ``extend(pos, len)``, which must be associative, such as a sum or a maximum.
 
     Round k extends every reached node by a jump of exactly 2**k steps, then the
-    jump table is squared.  When a round adds no node and shortens no distance,
+    jump table is squared.  When a round adds no node and lowers no value,
     every node on every chain has been found (any distance d = q*2**k + r with
     r < 2**k is reached by jumps from a node already found).  Reached nodes and
     jumps are written together, one table per round.
     """
-    origin = F.col("start") if per_start else F.lit(None).cast("string")
-    reached = starts.select(origin.alias("start"), F.col("start").alias("url"),
-                            F.lit(0).alias("pos")).dropDuplicates(["start", "url"])
-    jump = succ.select("src", "dst", F.lit(1).alias("len"))
     table = _stable(_pack(reached, jump))
 
     def stats(t: DataFrame):
-        return tuple(t.filter(F.col("tag") == "R").agg(F.count(F.lit(1)), F.sum("n")).first())
+        return tuple(t.filter(F.col("tag") == "R").agg(
+            F.count(F.lit(1)), F.sum(F.col("n").cast("decimal(38,0)"))).first())
 
     before = stats(table)
     while True:
         reached, jump = _reached(table), _jumps(table)
         step = (reached.join(jump, reached["url"] == jump["src"])
                 .select("start", F.col("dst").alias("url"),
-                        (F.col("pos") + F.col("len")).alias("pos")))
+                        extend(F.col("pos"), F.col("len")).alias("pos")))
         reached = (reached.unionByName(step).groupBy("start", "url")
                    .agg(F.min("pos").alias("pos")))
         a, b = jump.alias("a"), jump.alias("b")
         jump = a.join(b, F.col("a.dst") == F.col("b.src")).select(
             F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
-            (F.col("a.len") + F.col("b.len")).alias("len"))
+            extend(F.col("a.len"), F.col("b.len")).alias("len"))
         table = _stable(_pack(reached, jump))
         after = stats(table)
         if after == before:
-            out = _reached(table)
-            return out if per_start else out.drop("start")
+            return _reached(table)
         before = after
 
 
