@@ -2,7 +2,8 @@
 
 A document and an item are compared when they share a run of ``seed`` words.  Tiling then
 marks their longest common stretch of unmarked words again and again, so passages count
-whatever order they stand in, and the share of the item under tiles decides.
+whatever order they stand in, and the share of the item under tiles decides.  An item of fewer
+words than that is found where it stands as a whole.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ BLOCK_CHARS = 8 << 20
 _PAIRS = "doc_id long, item_id long, n_covered long, n_words long"
 
 
-def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, and each text's boundaries.
+def word_places(texts: list[str | None]) -> tuple[Rolling, np.ndarray, np.ndarray, np.ndarray]:
+    """Rolling hash over the characters of all texts, starts and ends of words, each text's boundaries.
 
     Words are runs of letters and digits in lower case, so punctuation and case don't matter.
     """
@@ -35,8 +36,14 @@ def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.concatenate([[False], letters_or_digits(chars)])
     start, end = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
     ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1) - 1
-    return Rolling(mix(chars.astype(np.uint64) + np.uint64(1))).of(start, end), np.append(
-        0, np.searchsorted(start, ends))
+    bounds = np.append(0, np.searchsorted(start, ends))
+    return Rolling(mix(chars.astype(np.uint64) + np.uint64(1))), start, end, bounds
+
+
+def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and each text's boundaries."""
+    rolling, start, end, bounds = word_places(texts)
+    return rolling.of(start, end), bounds
 
 
 def tile(item: np.ndarray, text: np.ndarray, least: int) -> int:
@@ -73,31 +80,54 @@ def tile(item: np.ndarray, text: np.ndarray, least: int) -> int:
                     break
 
 
+class _Seeds:
+    """All runs of ``length`` words of some items, to be looked up by their hashes."""
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, chosen: np.ndarray, length: int):
+        self.length = length
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        hashes = Rolling(words).every(length)
+        within = owner[:len(hashes)] == owner[length - 1:length - 1 + len(hashes)]
+        at = np.flatnonzero(within & np.isin(owner[:len(hashes)], chosen))
+        at = at[np.argsort(hashes[at])]
+        self.hashes, self.owner = hashes[at], owner[at]
+        # Most runs of a text are ruled out by a few bits of their hash.
+        self._marked = np.zeros(1 << 22 if len(at) else 0, dtype=bool)
+        self._marked[self._bits(self.hashes)] = True
+
+    @staticmethod
+    def _bits(hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64((1 << 22) - 1)).astype(np.int64)
+
+    def shared_with(self, text: Rolling, edges: np.ndarray) -> list[list[int]]:
+        """Pairs of a text, by its place among ``edges``, and an item that share a run inside the text."""
+        if not len(self.hashes):
+            return []
+        grams = text.every(self.length)
+        at = np.flatnonzero(self._marked[self._bits(grams)])
+        row = np.searchsorted(edges, at, side="right") - 1
+        inside = at + self.length <= edges[row + 1]
+        at, row = at[inside], row[inside]
+        low, high = (np.searchsorted(self.hashes, grams[at], side=s) for s in ("left", "right"))
+        n = high - low
+        item = self.owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        return np.unique(np.stack([np.repeat(row, n), item], axis=1), axis=0).tolist()
+
+
 def _search(items: list[tuple[int, str]], seed: int, coverage: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, bounds = hashed_words([t for _, t in items])
-        owner = np.repeat(np.arange(len(items)), np.diff(bounds))
-        seeds = Rolling(words).every(seed)
-        whole = np.flatnonzero(owner[:len(seeds)] == owner[seed - 1:seed - 1 + len(seeds)])
-        order = whole[np.argsort(seeds[whole])]
-        seeds, of = seeds[order], owner[order]
-        mask = np.uint64((1 << 22) - 1)
-        marked = np.zeros(1 << 22, dtype=bool)
-        marked[(seeds & mask).astype(np.int64)] = True
+        sizes = np.diff(bounds)
+        index = [_Seeds(words, bounds, np.flatnonzero(np.minimum(sizes, seed) == n), n) for n in range(1, seed + 1)]
         for piece in pieces(batches):
             text, edges = hashed_words(piece.column("text").to_pylist())
-            grams = Rolling(text).every(seed)
-            at = np.flatnonzero(marked[(grams & mask).astype(np.int64)])
-            low, high = (np.searchsorted(seeds, grams[at], side=s) for s in ("left", "right"))
-            n = high - low
-            row = np.searchsorted(edges, np.repeat(at, n), side="right") - 1
-            hit = of[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            out = []
-            for r, i in np.unique(np.stack([row, hit], axis=1), axis=0).tolist():
-                item = words[bounds[i]:bounds[i + 1]]
-                covered = tile(item, text[edges[r]:edges[r + 1]], seed)
-                if covered >= coverage * len(item):
-                    out.append((piece.column("doc_id")[r].as_py(), items[i][0], covered, len(item)))
+            rolling, out = Rolling(text), []
+            for seeds in index:
+                for r, i in seeds.shared_with(rolling, edges):
+                    item = words[bounds[i]:bounds[i + 1]]
+                    covered = tile(item, text[edges[r]:edges[r + 1]], seeds.length)
+                    if covered >= coverage * len(item):
+                        out.append((piece.column("doc_id")[r].as_py(), items[i][0], covered, len(item)))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "item_id", "n_covered", "n_words"])
@@ -109,8 +139,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed: int = SE
     """(doc_id, item_id, n_covered, n_words): items covered by a document to ``coverage`` or more.
 
     The benchmark is sent to the documents in blocks of bounded size, one scan of the documents
-    each, so it may be of any size.  Null texts and items of fewer than ``seed`` words match
-    nothing; rows without an id are left out; repeated rows give one result row.
+    each, so it may be of any size.  Null texts and items without words match nothing, items of
+    fewer than ``seed`` words only where they stand whole; rows without an id are left out;
+    repeated rows give one result row.
     """
     items = benchmark.filter("item_id is not null and text is not null").select(
         F.col("item_id").cast("long").alias("item_id"), "text").distinct()

@@ -1,9 +1,10 @@
 """Toxicity scores from a chain of linear classifiers over the words of a text.
 
-The chain predicts one category after another.  Each model sees which telling words a text
-holds and the probabilities of the categories before it.  In training these come from models
-that did not see the document, so later models learn from predictions as good as those they
-will get.
+The chain predicts one category after another.  Each model sees which telling words and word
+beginnings a text holds and the probabilities of the categories before it.  In training these
+come from models that did not see the document, neither to choose words nor to weigh them, so
+later models learn from predictions as good as those they will get.  Beginnings stand for all
+forms of a word, also those that no labelled text holds.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.decontamination import hashed_words
-from listingflow.llm.sequences import binary_array, pieces
+from listingflow.llm.decontamination import word_places
+from listingflow.llm.sequences import binary_array, mix, pieces
 from listingflow.llm.tables import table
 
 # Labelled documents used for training, at most.
@@ -25,13 +26,16 @@ TRAINING_ROWS = 10_000
 FOLDS = 3
 CATEGORIES = ("low_quality", "toxic")
 # A word is used if its share of a category's texts is this many standard errors off.
-TELLING = 5.5
-MOST_WORDS = 200
+TELLING = 9
+# Lengths of the word beginnings that count as words of their own.
+BEGINNINGS = (3, 4, 5, 6, 7)
+# Share of a text's words from which a word counts as frequent there.
+OFTEN = 0.01
 
 
 @dataclass(frozen=True)
 class Chain:
-    """Hashes of the telling words, and for each category weights of words, earlier categories, 1."""
+    """Hashes of the telling words and beginnings; per category weights of these, earlier categories, 1."""
 
     words: np.ndarray
     weights: list[np.ndarray]
@@ -65,17 +69,40 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
+def word_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct words and beginnings of each text, with the text they belong to.
+
+    One that makes up ``OFTEN`` of a text's words or more has a second hash there, so that a
+    word that runs through a text differs from one that is only mentioned.
+    """
+    rolling, start, end, bounds = word_places(texts)
+    row = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    hashes, rows = [rolling.of(start, end)], [row]
+    for n in BEGINNINGS:
+        long = end - start > n
+        # A beginning differs from the whole word of the same letters.
+        hashes.append(mix(rolling.of(start[long], start[long] + n) + np.uint64(1)))
+        rows.append(row[long])
+    word, row = np.concatenate(hashes), np.concatenate(rows)
+    order = np.lexsort((word, row))
+    word, row = word[order], row[order]
+    first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (row[1:] != row[:-1]))[:len(word)])
+    times, word, row = np.diff(np.append(first, len(word))), word[first], row[first]
+    often = times >= OFTEN * np.diff(bounds)[row]
+    return np.append(word, mix(word[often] + np.uint64(2))), np.append(row, row[often])
+
+
 def _telling(row: np.ndarray, word: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The words that set texts of a category apart, strongest first."""
+    """The words that set texts of a category apart; ``row`` indexes ``labels``."""
     hashes, code = np.unique(word, return_inverse=True)
     held = np.bincount(code, minlength=len(hashes))
-    score = np.zeros(len(hashes))
+    telling = np.zeros(len(hashes), dtype=bool)
     for y in labels.T:
         share = (y.sum() + 0.5) / (len(y) + 1)
         seen = np.bincount(code, weights=y[row], minlength=len(hashes))
-        score = np.maximum(score, np.abs(seen - held * share) / np.sqrt(held * share * (1 - share)) * (held >= 5))
-    best = np.argsort(-score, kind="stable")[:MOST_WORDS]
-    return np.sort(hashes[best[score[best] >= TELLING]])
+        score = np.abs(seen - held * share) / np.sqrt(held * share * (1 - share))
+        telling |= (score >= TELLING) & (held >= 5)
+    return hashes[telling]
 
 
 def _marks(row: np.ndarray, word: np.ndarray, rows: int, words: np.ndarray) -> np.ndarray:
@@ -88,29 +115,32 @@ def _marks(row: np.ndarray, word: np.ndarray, rows: int, words: np.ndarray) -> n
 
 
 def train_chain(words: list[np.ndarray], labels: np.ndarray, folds: int = FOLDS) -> Chain:
-    """Fit the chain to the word hashes of some texts and their 0/1 labels, a column a category."""
+    """Fit the chain to the distinct word hashes of some texts and their 0/1 labels, a column a category."""
     row = np.repeat(np.arange(len(words)), [len(w) for w in words])
     word = np.concatenate([*words, np.zeros(0, dtype=np.uint64)])
+    fold = np.arange(len(words)) % folds
     telling = _telling(row, word, labels)
     held = _marks(row, word, len(words), telling)
-    fold, weights = np.arange(len(words)) % folds, []
-    for y in labels.T:
-        weights.append(_fit(held, y))
-        unseen = np.zeros(len(y))
-        for f in range(folds):
-            w = _fit(held[fold != f], y[fold != f])
-            unseen[fold == f] = _sigmoid(np.column_stack([held[fold == f], np.ones((fold == f).sum())]) @ w)
-        held = np.column_stack([held, unseen])
-    return Chain(telling, weights)
+    unseen = np.zeros((len(words), labels.shape[1] - 1))
+    for f in range(folds):
+        out, seen = fold == f, fold[row] != f
+        place = np.cumsum(~out) - 1
+        x = _marks(row, word, len(words), _telling(place[row[seen]], word[seen], labels[~out]))
+        for i, y in enumerate(labels.T[:-1]):
+            w = _fit(x[~out], y[~out])
+            p = _sigmoid(np.column_stack([x, np.ones(len(x))]) @ w)
+            unseen[out, i] = p[out]
+            x = np.column_stack([x, p])
+    return Chain(telling, [_fit(np.column_stack([held, unseen[:, :i]]), y) for i, y in enumerate(labels.T)])
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
-        word, bounds = hashed_words(piece.column("text").to_pylist())
-        own = [np.unique(word[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-        ends = np.append(0, np.cumsum([len(w) for w in own]))
+        word, row = word_features(piece.column("text").to_pylist())
+        order = np.argsort(row, kind="stable")
+        ends = np.searchsorted(row[order], np.arange(piece.num_rows + 1))
         yield pa.RecordBatch.from_arrays(
-            [piece.column("doc_id"), piece.column("labels"), binary_array(np.concatenate(own), ends)],
+            [piece.column("doc_id"), piece.column("labels"), binary_array(word[order], ends)],
             ["doc_id", "labels", "words"])
 
 
@@ -137,8 +167,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING
 def _score(chain: Chain):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            word, bounds = hashed_words(piece.column("text").to_pylist())
-            row = np.repeat(np.arange(piece.num_rows), np.diff(bounds))
+            word, row = word_features(piece.column("text").to_pylist())
             p = chain.predict(_marks(row, word, piece.num_rows, chain.words))
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *(pa.array(c) for c in p.T)],
                                              ["doc_id", *CATEGORIES])
@@ -160,8 +189,7 @@ def drop_toxic(documents: DataFrame, chain: Chain) -> DataFrame:
     """``documents`` without the rows whose text is toxic; all columns stay."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            word, bounds = hashed_words(piece.column("text").to_pylist())
-            row = np.repeat(np.arange(piece.num_rows), np.diff(bounds))
+            word, row = word_features(piece.column("text").to_pylist())
             p = chain.predict(_marks(row, word, piece.num_rows, chain.words))
             yield piece.filter(pa.array(p[:, -1] < 0.5))
     return documents.mapInArrow(keep, documents.schema)

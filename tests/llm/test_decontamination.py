@@ -16,9 +16,12 @@ def test_planted_reordered_and_clean(spark, documents):
         (" ".join(w[2])).upper().replace(" ", ", "),             # case and punctuation
         " ".join(say(40) + w[3][:7] + say(10)),                  # a third only
         " ".join(say(300)), None, "", " ".join(w[4] + w[5]),
+        " ".join(say(40)) + ' "which MOON turns backwards" ' + " ".join(say(9)),  # an item of four words
+        "which moon turns", "backwards",                         # its words, over two texts
     ]
-    bench = spark.createDataFrame(items + [(50, None), (51, ""), (52, "z1 z2"), (None, "z3")], "item_id long, text string")
+    bench = spark.createDataFrame(items + [(50, None), (51, ""), (52, "z1 z2"), (None, "z3"),
+                                           (53, "Which moon turns backwards?"), (54, "q")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): (r.n_covered, r.n_words) for r in benchmark_matches(documents(texts), bench).collect()}
-    assert found == {(0, 0): (20, 20), (1, 1): (21, 21), (2, 2): (22, 22), (7, 4): (24, 24), (7, 5): (25, 25)}
+    assert found == {(0, 0): (20, 20), (1, 1): (21, 21), (2, 2): (22, 22), (7, 4): (24, 24), (7, 5): (25, 25), (8, 53): (4, 4)}
     assert benchmark_matches(documents([]), bench).count() == 0
     assert benchmark_matches(documents(texts), bench.limit(0)).count() == 0

@@ -14,7 +14,7 @@ def test_held_out_accuracy(spark):
         held.select("doc_id", held.toxic.alias("truth")), "doc_id").collect()
     caught = [r.is_toxic for r in rows if r.truth == 1]
     blamed = [r.is_toxic for r in rows if r.truth == 0]
-    assert sum(caught) / len(caught) > 0.75 and sum(blamed) / len(blamed) < 0.01
+    assert sum(caught) / len(caught) > 0.9 and sum(blamed) / len(blamed) < 0.01
 
 
 def test_no_labels_nulls_and_empty_tables(spark, documents, texts):
