@@ -42,18 +42,23 @@ def find_all(text: Column, pattern: str) -> Column:
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    joined = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"))
-    spans = "array<struct<start:int,end:int,value:string,before:string>>"
-
-    def add(found: Column, item: Column) -> Column:
-        start = found["at"] + F.length(item["gap"])
-        end = start + F.length(item["value"])
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), item["value"].alias("value"),
-            F.right(item["gap"], F.lit(CONTEXT_CHARS)).alias("before")))).alias("spans"))
-
-    none = F.array().cast(spans)
-    all_ = F.aggregate(joined, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    matches = F.transform(F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap")), lambda m: F.struct(
+        m["value"].alias("value"), F.right(m["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
+        (F.length(m["gap"]) + F.length(m["value"])).alias("end")))
+
+    # Each match's end is the sum of the lengths up to it.  Adding the sum 1, 2, 4 and so on places
+    # before gives all of them in a few passes, however many matches there are.
+    def add(sums: Column, step: Column) -> Column:
+        return F.transform(sums, lambda m, i: F.struct(
+            m["value"].alias("value"), m["before"].alias("before"),
+            (m["end"] + F.coalesce(F.when(i >= step, F.get(sums, i - step)["end"]), F.lit(0))).alias("end")))
+
+    doublings = F.sequence(F.lit(0), F.ceil(F.log2(F.length(text) + 1)).cast("int"))
+    placed = F.aggregate(F.transform(doublings, lambda k: F.pow(F.lit(2), k).cast("int")), matches, add)
+    all_ = F.transform(placed, lambda m: F.struct(
+        (m["end"] - F.length(m["value"])).alias("start"), m["end"].alias("end"), m["value"].alias("value"),
+        m["before"].alias("before")))
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
     return F.when(text.rlike(pattern), all_).otherwise(none)
 
 
@@ -201,6 +206,17 @@ def redact(documents: DataFrame) -> DataFrame:
     return documents.withColumn("text", F.when(F.size("found") > 0, clean).otherwise(F.col("text"))).drop("found")
 
 
+def remove_personal_data(documents: DataFrame, secrets: list[float] | None = None) -> DataFrame:
+    """``documents`` with personal data in ``text`` replaced by its kind.
+
+    All other columns stay as they are, whatever their names.  A null text stays null, and
+    repeated rows stay repeated.
+    """
+    others = F.struct(*(c for c in documents.columns if c != "text")).alias("others")
+    clean = redact(find_personal_data(documents.select("text", others), secrets))
+    return clean.select(*("text" if c == "text" else F.col("others")[c].alias(c) for c in documents.columns))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, the spans and a digest of the fixed-format ones.
 

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from listingflow.llm.personal_data import find_personal_data, learn_secrets, redact
+from listingflow.llm.personal_data import find_personal_data, learn_secrets, redact, remove_personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -34,7 +34,7 @@ ODD = [
     "4111 1111 1111 1111 and 4111-1111-1111-1112 5 4111111111111111 0", "4111  1111 1111 1111", "7-4111111111111111",
     "+1 (375) 555-4393, +49 30 1234567 +1 2", "+1234567890123456", "9" * 40_000, "1 " * 20_000, "a" * 40_000,
     "x." * 20_000 + "@a.b", "1." * 20_000, "u@" + "d." * 20_000 + "e", "+1" + " (" * 20_000, "@@@", None, "",
-    "00000000000000", "1.1.1.1 " * 300,
+    "00000000000000", "1.1.1.1 " * 300, "x@y.z 1.1.1.1 " * 20_000,
 ]
 
 
@@ -62,3 +62,12 @@ def test_redaction(documents):
     rows = redact(find_personal_data(documents(given))).orderBy("doc_id").collect()
     assert [r.text for r in rows[:3]] == ["mail é <email> now <ip>", "clean", None]
     assert "4111" not in rows[3].text and rows[3].text.endswith(" x")
+
+
+def test_removal_keeps_all_columns(documents):
+    given = documents(["mail a@b.cd now", None, "", "1.2.3.4 " * 5_000]).withColumn("found", F.lit("kept")).withColumn("others", F.lit(1))
+    clean = remove_personal_data(given)
+    assert clean.columns == given.columns
+    rows = clean.orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["mail <email> now", None, "", "<ip> " * 5_000]
+    assert {(r.found, r.others, r.block) for r in rows} == {("kept", 1, "x")}
