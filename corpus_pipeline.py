@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listingflow.llm.byte_bpe import encode_and_decode
 from listingflow.llm.decontamination import benchmark_matches
 from listingflow.llm.jaccard_join import similar_groups
-from listingflow.llm.personal_data import find_personal_data, learn_secrets, redact
+from listingflow.llm.personal_data import learn_secrets, remove_personal_data
 from listingflow.llm.tables import table
 from listingflow.llm.toxicity import drop_toxic, learn_toxicity
 from listingflow.session import write_table
@@ -37,7 +37,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets in the texts by their kind."""
-    clean = redact(find_personal_data(docs, learn_secrets(docs)))
+    clean = remove_personal_data(docs, learn_secrets(docs))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
