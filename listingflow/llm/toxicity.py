@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.llm.decontamination import word_places
-from listingflow.llm.sequences import binary_array, mix, pieces
+from listingflow.llm.sequences import mix, pieces
 from listingflow.llm.tables import table
 
 # Labelled documents used for training, at most.
@@ -92,17 +94,40 @@ def word_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.append(word, mix(word[often] + np.uint64(2))), np.append(row, row[often])
 
 
-def _telling(row: np.ndarray, word: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The words that set texts of a category apart; ``row`` indexes ``labels``."""
-    hashes, code = np.unique(word, return_inverse=True)
-    held = np.bincount(code, minlength=len(hashes))
-    telling = np.zeros(len(hashes), dtype=bool)
-    for y in labels.T:
-        share = (y.sum() + 0.5) / (len(y) + 1)
-        seen = np.bincount(code, weights=y[row], minlength=len(hashes))
-        score = np.abs(seen - held * share) / np.sqrt(held * share * (1 - share))
-        telling |= (score >= TELLING) & (held >= 5)
-    return hashes[telling]
+def _telling(held: Column, seen: list[Column], rows: int, positive: list[int]) -> Column:
+    """Whether a word in ``held`` of ``rows`` texts, ``seen`` ones of a category, sets a category apart."""
+    far = F.lit(False)
+    for s, n in zip(seen, positive):
+        share = (n + 0.5) / (rows + 1)
+        far = far | (F.abs(s - held * share) >= TELLING * F.sqrt(held * (share * (1 - share))))
+    return (held >= 5) & far
+
+
+def telling_words(texts: DataFrame, folds: int = FOLDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the telling words of (fold, labels, text), and where each is telling.
+
+    The second result has a row for all texts, then one for the texts outside each fold.
+    """
+    labels = [F.col("labels")[i] for i in range(len(CATEGORIES))]
+
+    def sums(f: int) -> list[Column]:
+        return [F.sum(F.when(F.col("fold") == f, x).otherwise(0)).alias(f"c{f}_{i}")
+                for i, x in enumerate([F.lit(1), *labels])]
+
+    every = [c for f in range(folds) for c in sums(f)]
+    totals = texts.agg(*every).first()
+    words = texts.mapInArrow(_distinct_words, "fold int, labels array<int>, words array<long>").select(
+        "fold", "labels", F.explode("words").alias("word")).groupBy("word").agg(*every)
+    sets = []
+    for out in (None, *range(folds)):
+        inside = [f for f in range(folds) if f != out]
+        held, *seen = (reduce(add, (F.col(f"c{f}_{i}") for f in inside)) for i in range(len(labels) + 1))
+        rows, *positive = (sum(totals[f"c{f}_{i}"] or 0 for f in inside) for i in range(len(labels) + 1))
+        sets.append(_telling(held, seen, rows, positive))
+    found = words.select("word", F.array(*sets).alias("sets")).filter(F.exists("sets", lambda t: t)).collect()
+    found = sorted((int(r.word) % (1 << 64), r.sets) for r in found)
+    return (np.array([w for w, _ in found], dtype=np.uint64),
+            np.array([t for _, t in found], dtype=bool).reshape(len(found), folds + 1).T)
 
 
 def _marks(row: np.ndarray, word: np.ndarray, rows: int, words: np.ndarray) -> np.ndarray:
@@ -114,24 +139,20 @@ def _marks(row: np.ndarray, word: np.ndarray, rows: int, words: np.ndarray) -> n
     return held
 
 
-def train_chain(words: list[np.ndarray], labels: np.ndarray, folds: int = FOLDS) -> Chain:
-    """Fit the chain to the distinct word hashes of some texts and their 0/1 labels, a column a category."""
-    row = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    word = np.concatenate([*words, np.zeros(0, dtype=np.uint64)])
-    fold = np.arange(len(words)) % folds
-    telling = _telling(row, word, labels)
-    held = _marks(row, word, len(words), telling)
-    unseen = np.zeros((len(words), labels.shape[1] - 1))
-    for f in range(folds):
-        out, seen = fold == f, fold[row] != f
-        place = np.cumsum(~out) - 1
-        x = _marks(row, word, len(words), _telling(place[row[seen]], word[seen], labels[~out]))
+def train_chain(words: np.ndarray, telling: np.ndarray, held: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> Chain:
+    """Fit the chain to the 0/1 marks of some texts for ``words`` and their labels, a column a category.
+
+    ``telling`` says which words to use, as ``telling_words`` gives it.
+    """
+    unseen = np.zeros((len(held), labels.shape[1] - 1))
+    for f, use in enumerate(telling[1:]):
+        out, x = fold == f, held[:, use]
         for i, y in enumerate(labels.T[:-1]):
-            w = _fit(x[~out], y[~out])
-            p = _sigmoid(np.column_stack([x, np.ones(len(x))]) @ w)
+            p = _sigmoid(np.column_stack([x, np.ones(len(x))]) @ _fit(x[~out], y[~out]))
             unseen[out, i] = p[out]
             x = np.column_stack([x, p])
-    return Chain(telling, [_fit(np.column_stack([held, unseen[:, :i]]), y) for i, y in enumerate(labels.T)])
+    x = held[:, telling[0]]
+    return Chain(words[telling[0]], [_fit(np.column_stack([x, unseen[:, :i]]), y) for i, y in enumerate(labels.T)])
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,9 +160,20 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         word, row = word_features(piece.column("text").to_pylist())
         order = np.argsort(row, kind="stable")
         ends = np.searchsorted(row[order], np.arange(piece.num_rows + 1))
-        yield pa.RecordBatch.from_arrays(
-            [piece.column("doc_id"), piece.column("labels"), binary_array(word[order], ends)],
-            ["doc_id", "labels", "words"])
+        words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(word[order].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([piece.column("fold"), piece.column("labels"), words], ["fold", "labels", "words"])
+
+
+def _held(words: np.ndarray):
+    """Which of ``words`` each text holds, as bits."""
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            word, row = word_features(piece.column("text").to_pylist())
+            bits = np.packbits(_marks(row, word, piece.num_rows, words).astype(bool), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id"), piece.column("fold"), piece.column("labels"),
+                 pa.array([b.tobytes() for b in bits], pa.binary())], ["doc_id", "fold", "labels", "held"])
+    return held
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Chain:
@@ -155,13 +187,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING
         F.array(1 - F.col("quality"), F.col("toxic")).cast("array<int>").alias("labels")).distinct().orderBy(
         F.xxhash64("doc_id"), "labels").limit(most)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = docs.join(F.broadcast(chosen), "doc_id").mapInArrow(
-        _distinct_words, "doc_id long, labels array<int>, words binary").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.labels, bytes(r.words)))
+    texts = docs.join(F.broadcast(chosen), "doc_id").withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int"))
+    words, telling = telling_words(texts)
+    rows = texts.mapInArrow(_held(words), "doc_id long, fold int, labels array<int>, held binary").collect()
     if not rows:
         return Chain(np.zeros(0, dtype=np.uint64), [np.append(np.zeros(i), -10.0) for i in range(len(CATEGORIES))])
-    return train_chain([np.frombuffer(r.words, dtype=np.uint64) for r in rows],
-                       np.array([r.labels for r in rows], dtype=float))
+    rows.sort(key=lambda r: (r.doc_id, r.labels, bytes(r.held)))
+    bits = np.array([np.frombuffer(r.held, dtype=np.uint8) for r in rows]).reshape(len(rows), -1)
+    held = np.unpackbits(bits, axis=1, count=len(words)).astype(float)
+    return train_chain(words, telling, held, np.array([r.labels for r in rows], dtype=float), np.array([r.fold for r in rows]))
 
 
 def _score(chain: Chain):
