@@ -1,14 +1,14 @@
 """Removal of long byte strings that already stand earlier in the corpus.
 
-A string of ``length`` bytes is named by the smallest hash among its short seeds, so equal
-strings have equal names.  Names whose seed occurs once are dropped first.  The suffixes that start
-under a repeated name are then sorted name by name, by hashes of their first ``length`` bytes.
-From each suffix that sorts next to an earlier one, binary search over prefix hashes finds how
-far the two agree, and the bytes themselves confirm it.
-
-A line that stands in very many documents would bring them all under one name.  Under such a name,
-runs of strings that equal an earlier run go as a whole, and the strings of the others are dealt
-out one by one, by two hashes, so no task holds them all.
+A string of ``length`` bytes is named by the smallest hash among its seeds, so equal strings have
+equal names, and neighbouring strings of one name form a run.  Runs whose name occurs once are
+dropped.  Of runs that are equal as a whole, by a digest of their bytes, only the first goes on.
+The suffixes that start in the different runs of one name are then sorted by hashes of their first
+``length`` bytes.  From each suffix that sorts next to an earlier one, binary search over prefix
+hashes finds how far the two agree, and the bytes themselves confirm it.
+
+A line that stands in very many documents has as many different runs at its edges.  The strings of
+such a name are dealt out one by one, by their digests, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -20,27 +20,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.sequences import Rolling, binary_array, byte_codes, flat, mix, pieces, sliding_min
+from listingflow.llm.sequences import Rolling, binary_array, byte_codes, flat, pieces, sliding_min
 from listingflow.llm.substring_dedup import flat_list
 from listingflow.llm.tables import table
 from listingflow.session import write_table
 
 LENGTH = 100
-SEED = 24
+# Six or seven words: long enough that texts seldom share a seed by chance.
+SEED = 40
 RUN = 64
 BLOCK_BYTES = 1 << 20
-# Runs of strings that one task may compare under one name.
+# Different runs of one name that are sorted together in one task.
 CROWD = 2048
 
 
 def _runs(column, length: int):
     """Runs of string starts with one name: row, name, first byte, end byte.
 
-    The text's bytes and row bounds come first, its prefix hashes and those of its seeds last.
+    The text's bytes and row bounds come first, the hashes of its seeds last.
     """
     data, bounds = flat(column)
-    prefix = Rolling(byte_codes(data))
-    seeds = prefix.every(SEED)
+    seeds = Rolling(byte_codes(data)).every(SEED)
     names = sliding_min(seeds, length - SEED + 1)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(names)]
     new = np.ones(len(names), dtype=bool)
@@ -54,7 +54,7 @@ def _runs(column, length: int):
     end = np.minimum(start + RUN, np.repeat(head + size, parts))
     whole = start + length <= bounds[row[start] + 1] if len(start) else np.zeros(0, dtype=bool)
     start, end = start[whole], end[whole]
-    return data, bounds, row[start], names[start], start, end + length - 1, prefix, seeds
+    return data, bounds, row[start], names[start], start, end + length - 1, seeds
 
 
 def _times(seeds: np.ndarray, names: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -70,54 +70,58 @@ def _times(seeds: np.ndarray, names: np.ndarray, start: np.ndarray, end: np.ndar
 def _names(length: int):
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            _, bounds, row, names, start, end, prefix, seeds = _runs(piece.column("text"), length)
+            _, bounds, row, names, start, end, seeds = _runs(piece.column("text"), length)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").take(pa.array(row)), pa.array(start - bounds[row]),
-                 pa.array((end - start).astype(np.int32)), pa.array(names.view(np.int64)),
-                 pa.array(prefix.of(start, end).view(np.int64)), pa.array(_times(seeds, names, start, end))],
-                ["doc_id", "at", "size", "name", "run", "times"])
+                [piece.column("doc_id").take(pa.array(row)), pa.array((start - bounds[row]).astype(np.int32)),
+                 pa.array(names.view(np.int64)), pa.array(_times(seeds, names, start, end).astype(np.int32))],
+                ["doc_id", "at", "name", "times"])
     return name
 
 
 def _strings(length: int):
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs that start at the wanted places, as strings."""
         for piece in pieces(batches):
-            data, bounds, _, names, start, end, _, _ = _runs(piece.column("text"), length)
+            data, bounds, _, names, start, end, seeds = _runs(piece.column("text"), length)
             wanted = piece.column("places")
             of = np.repeat(np.arange(piece.num_rows), np.diff(flat_list(wanted)))
             pick = np.searchsorted(start, bounds[of] + wanted.flatten().to_numpy())
             size = end[pick] - start[pick]
             ends = np.append(0, np.cumsum(size))
             take = np.repeat(start[pick] - ends[:-1], size) + np.arange(ends[-1])
+            times = _times(seeds, names[pick], start[pick], end[pick])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names[pick].view(np.int64)), piece.column("doc_id").take(pa.array(of)),
-                 pa.array(start[pick] - bounds[of]), binary_array(data[take], ends)],
-                ["name", "doc_id", "at", "string"])
+                 pa.array((start[pick] - bounds[of]).astype(np.int32)), pa.array(times.astype(np.int32)),
+                 binary_array(data[take], ends)], ["name", "doc_id", "at", "times", "string"])
     return strings
 
 
 def _singles(length: int):
     def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs in, each of their strings out as its place and two hashes."""
-        for piece in pieces(batches, "string"):
+        """Runs in, each of their strings out."""
+        for piece in pieces(batches, "string", BLOCK_BYTES // 16):
             data, bounds = flat(piece.column("string"))
             count = np.diff(bounds) - length + 1
             of = np.repeat(np.arange(piece.num_rows), count)
             shift = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
-            start = bounds[of] + shift
-            codes = byte_codes(data)
-            keys = [Rolling(c).of(start, start + length).view(np.int64) for c in (codes, mix(codes))]
+            each = np.lib.stride_tricks.sliding_window_view(data, length)[bounds[of] + shift]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").take(pa.array(of)), pa.array(piece.column("at").to_numpy()[of] + shift),
-                 *map(pa.array, keys)], ["doc_id", "at", "k1", "k2"])
+                [piece.column("doc_id").take(pa.array(of)),
+                 pa.array((piece.column("at").to_numpy()[of] + shift).astype(np.int32)),
+                 binary_array(each.ravel(), np.arange(len(of) + 1) * length)], ["doc_id", "at", "string"])
     return singles
 
 
-def _later(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The first place of each key, and the rows that stand at later places."""
-    first = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies"))
-    later = rows.join(first.filter("copies > 1"), keys).filter(F.struct("doc_id", "at") > F.col("first"))
-    return first, later
+def _digest():
+    """128 bits of the SHA-256 of a string: equal digests prove equal bytes."""
+    return F.unhex(F.substring(F.sha2("string", 256), 1, 32)).alias("digest")
+
+
+def _later(rows: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that stand at later places than the first of their key."""
+    return rows.join(first.filter("copies > 1").select(*keys, "first"), keys).filter(
+        F.struct("doc_id", "at") > F.col("first"))
 
 
 def repeated(data: np.ndarray, bounds: np.ndarray, names: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -191,24 +195,33 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Earlier means in a document with a smaller ``doc_id`` or further ahead in the same one.
     """
-    names = documents.mapInArrow(
-        _names(length), "doc_id long, at long, size int, name long, run long, times long")
-    often = write_table(names.groupBy("name").agg(F.sum("times").alias("times"), F.count("*").alias("runs"))
-                        .filter("times > 1").select("name", "runs"), "names")
-    few, crowded = (often.filter(c).select("name") for c in (F.col("runs") <= CROWD, F.col("runs") > CROWD))
-
-    def strings(runs: DataFrame) -> DataFrame:
-        wanted = runs.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-        return documents.join(wanted, "doc_id").mapInArrow(
-            _strings(length), "name long, doc_id long, at long, string binary")
+    names = documents.mapInArrow(_names(length), "doc_id long, at int, name long, times int")
+    often = write_table(names.groupBy("name").agg(F.sum("times").alias("times"))
+                        .filter("times > 1").select("name"), "names")
 
-    compared = strings(names.select("doc_id", "at", "name").join(few, "name")).repartition(
+    def strings(places: DataFrame) -> DataFrame:
+        wanted = places.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+        return documents.join(wanted, "doc_id").mapInArrow(
+            _strings(length), "name long, doc_id long, at int, times int, string binary")
+
+    runs = write_table(strings(names.select("doc_id", "at", "name").join(often, "name")).select(
+        "name", "doc_id", "at", "times", F.octet_length("string").alias("size"), _digest()), "runs")
+    place = F.min(F.struct("doc_id", "at")).alias("first")
+    first = runs.groupBy("name", "digest").agg(place, F.count("*").alias("copies"), F.max("times").alias("times"))
+    # A name needs a closer look where its runs differ, or where one repeats itself.
+    shared = first.groupBy("name").agg(F.count("*").alias("runs"), F.max("times").alias("times")).filter(
+        "runs > 1 or times > 1").select("name", "runs")
+    differ = write_table(first.select("name", "first.*").join(shared, "name"), "differ")
+
+    compared = strings(differ.filter(F.col("runs") <= CROWD)).drop("times").repartition(
         "name").sortWithinPartitions("name", "doc_id", "at").mapInArrow(_compare(length), "doc_id long, lo long, hi long")
-    first, copies = _later(write_table(names.drop("times").join(crowded, "name"), "runs"), ["name", "run", "size"])
-    _, singles = _later(strings(first.select("first.*")).mapInArrow(
-        _singles(length), "doc_id long, at long, k1 long, k2 long"), ["k1", "k2"])
-    span = lambda rows, size: rows.select("doc_id", F.col("at").alias("lo"), (F.col("at") + size).alias("hi"))
-    return compared.unionByName(span(copies, F.col("size"))).unionByName(span(singles, F.lit(length)))
+    singles = strings(differ.filter(F.col("runs") > CROWD)).mapInArrow(
+        _singles(length), "doc_id long, at int, string binary").select("doc_id", "at", _digest())
+    earliest = singles.groupBy("digest").agg(place, F.count("*").alias("copies"))
+    span = lambda rows, size: rows.select("doc_id", F.col("at").cast("long").alias("lo"),
+                                          (F.col("at") + size).cast("long").alias("hi"))
+    return compared.unionByName(span(_later(runs, first, ["name", "digest"]), F.col("size"))).unionByName(
+        span(_later(singles, earliest, ["digest"]), F.lit(length)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
