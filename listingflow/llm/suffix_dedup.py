@@ -118,9 +118,9 @@ def _digest():
     return F.unhex(F.substring(F.sha2("string", 256), 1, 32)).alias("digest")
 
 
-def _later(rows: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows that stand at later places than the first of their key."""
-    return rows.join(first.filter("copies > 1").select(*keys, "first"), keys).filter(
+def _later(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """The rows that stand at later places than the first of their digest."""
+    return rows.join(first.filter("copies > 1").select("digest", "first"), "digest").filter(
         F.struct("doc_id", "at") > F.col("first"))
 
 
@@ -207,7 +207,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     runs = write_table(strings(names.select("doc_id", "at", "name").join(often, "name")).select(
         "name", "doc_id", "at", "times", F.octet_length("string").alias("size"), _digest()), "runs")
     place = F.min(F.struct("doc_id", "at")).alias("first")
-    first = runs.groupBy("name", "digest").agg(place, F.count("*").alias("copies"), F.max("times").alias("times"))
+    first = write_table(runs.groupBy("digest").agg(
+        place, F.count("*").alias("copies"), F.min("name").alias("name"), F.max("times").alias("times")), "first")
     # A name needs a closer look where its runs differ, or where one repeats itself.
     shared = first.groupBy("name").agg(F.count("*").alias("runs"), F.max("times").alias("times")).filter(
         "runs > 1 or times > 1").select("name", "runs")
@@ -220,8 +221,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     earliest = singles.groupBy("digest").agg(place, F.count("*").alias("copies"))
     span = lambda rows, size: rows.select("doc_id", F.col("at").cast("long").alias("lo"),
                                           (F.col("at") + size).cast("long").alias("hi"))
-    return compared.unionByName(span(_later(runs, first, ["name", "digest"]), F.col("size"))).unionByName(
-        span(_later(singles, earliest, ["digest"]), F.lit(length)))
+    return compared.unionByName(span(_later(runs, first), F.col("size"))).unionByName(
+        span(_later(singles, earliest), F.lit(length)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
