@@ -3,7 +3,8 @@
 Every document is a set of n-grams, ordered from rare to frequent by counts over the whole
 corpus.  Two sets alike enough share a gram among their first few, so only those prefixes
 are joined.  The join drops pairs by length, by the grams' positions and by a bound on what
-the sets as a whole can share; what is left is verified once per pair on the full sets.
+the sets as a whole can share; the bound is then drawn closer by sketches that grow with the
+sets.  What is left is verified once per pair on the full sets.
 Equal sets are joined as one.  Links within a group are counted block by block, never listed.
 """
 
@@ -71,6 +72,7 @@ def _describe(size: int, percent: int, frequency: np.ndarray):
             cell = ((grams >> np.uint64(20)) % np.uint64(_CELLS)).astype(np.int64)
             odd = np.bincount(row * _CELLS + cell, minlength=rows * _CELLS) & 1
             sketch = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(rows, 4)
+            wide, bounds = _wide_sketches(row, grams, n)
             sums = np.append(np.uint64(0), np.cumsum(mix(grams)))
             ends = np.append(0, np.cumsum(n))
             own = (sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
@@ -79,11 +81,23 @@ def _describe(size: int, percent: int, frequency: np.ndarray):
             keep = np.arange(len(row)) - np.repeat(ends[:-1], n) < np.repeat(length, n)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array(n), pa.array(own), *(pa.array(sketch[:, i]) for i in range(4)),
-                 binary_array(grams[order][keep], np.append(0, np.cumsum(length)))],
-                ["doc_id", "n", "own", *_SKETCH, "prefix"])
+                 binary_array(wide, bounds), binary_array(grams[order][keep], np.append(0, np.cumsum(length)))],
+                ["doc_id", "n", "own", *_SKETCH, "wide", "prefix"])
     return describe
 
 
+def _wide_sketches(row: np.ndarray, grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parities of each set by the last bits of its hashes, at least one for each gram, with row boundaries.
+
+    Their number is a power of two, so a sketch folds to that of a smaller set.
+    """
+    cells = 1 << np.ceil(np.log2(np.maximum(n, _CELLS))).astype(np.int64)
+    ends = np.append(0, np.cumsum(cells))
+    cell = (grams >> np.uint64(20)).astype(np.int64) & (cells[row] - 1)
+    odd = np.bincount(ends[row] + cell, minlength=ends[-1]) & 1
+    return np.packbits(odd.astype(np.uint8)), ends // 8
+
+
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per prefix gram, with its position and the gram before it."""
     for piece in pieces(batches, "prefix"):
@@ -136,6 +150,22 @@ def _sets(size: int, wanted: np.ndarray):
     return sets
 
 
+def _may_link(percent: int):
+    """Pairs whose wide sketches do not rule out that the sets are alike enough."""
+    def may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "wide_a"):
+            n = piece.column("n_a").to_numpy() + piece.column("n_b").to_numpy()
+            most = n - 2 * ((n * percent + percent + 99) // (100 + percent))
+            apart = np.zeros(len(n), dtype=np.int64)
+            for i, (x, y) in enumerate(zip(piece.column("wide_a"), piece.column("wide_b"))):
+                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint8) for v in (x, y))
+                size = min(len(x), len(y))
+                x, y = (np.bitwise_xor.reduce(v.reshape(-1, size)) for v in (x, y))
+                apart[i] = np.bitwise_count(x ^ y).sum()
+            yield piece.select(["a", "b"]).filter(pa.array(apart <= most))
+    return may_link
+
+
 def _verify(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "grams_a"):
@@ -175,25 +205,29 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
-def _distinct_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Documents with the key of their set, one row per different set, and the prefixes of these."""
+def _distinct_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Documents with the key of their set, one row per different set, the prefixes of these, and wide sketches."""
     counts = docs.mapInArrow(_count(size), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     frequency = np.zeros(1 << COUNT_BITS, dtype=np.int64)
     for cell, n in counts.collect():
         frequency[cell] = n
     sets = write_table(docs.mapInArrow(
         _describe(size, percent, frequency),
-        "doc_id long, n long, own long, p0 long, p1 long, p2 long, p3 long, prefix binary"), "sets")
+        "doc_id long, n long, own long, p0 long, p1 long, p2 long, p3 long, wide binary, prefix binary"), "sets")
     ids = sets.select("doc_id", *_KEY).distinct()
     classes = write_table(ids.filter("n > 0").groupBy(*_KEY).agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
-    chosen = sets.join(classes.select(F.col("first").alias("doc_id"), *_KEY), ["doc_id", *_KEY], "left_semi")
-    return ids, classes, chosen
+    wide = sets.select("doc_id", "n", "wide")
+    chosen = sets.drop("wide").join(classes.select(F.col("first").alias("doc_id"), *_KEY), ["doc_id", *_KEY], "left_semi")
+    return ids, classes, chosen, wide
 
 
-def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, wide: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are alike enough, as a stored table."""
-    pairs = write_table(pairs, "candidates")
+    pairs = write_table(pairs, "pairs")
+    pairs = write_table(
+        pairs.join(wide.toDF("a", "n_a", "wide_a"), "a").join(wide.toDF("b", "n_b", "wide_b"), "b")
+        .mapInArrow(_may_link(percent), "a long, b long").distinct(), "candidates")
     ends = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     grams = write_table(_sets_of(docs, ends, size), "grams")
     return write_table(
@@ -225,7 +259,7 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataF
     of a large group at the cost of its size.  Then the prefix join looks for links between
     the groups so found; links within a group would not change it.
     """
-    ids, classes, chosen = _distinct_sets(docs, size, percent)
+    ids, classes, chosen, wide = _distinct_sets(docs, size, percent)
     # Sketches are long, so they join only the rows that need them.
     sketches = chosen.select("doc_id", "n", *_SKETCH)
     grams = _spelled(chosen).drop(*_SKETCH)
@@ -235,8 +269,8 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataF
     near = near.join(sketches.alias("b"), "doc_id").join(
         sketches.alias("a"), F.expr(f"head = a.doc_id and {_alike(percent)}")).select(
         F.col("head").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    groups = connected_components(_links(docs, near, size, percent))
-    across = _links(docs, _across(shared.drop("head"), sketches, groups, percent), size, percent)
+    groups = connected_components(_links(docs, near, wide, size, percent))
+    across = _links(docs, _across(shared.drop("head"), sketches, groups, percent), wide, size, percent)
     groups = connected_components(across.unionByName(groups.toDF("a", "b"))).withColumnRenamed("id", "first")
     return ids, classes, groups
 

@@ -1,5 +1,6 @@
 """The similarity join against a comparison of all pairs."""
 
+import itertools
 import random
 import re
 
@@ -69,6 +70,22 @@ def test_empty_table_nulls_and_repeated_rows(spark, documents):
     assert sorted(map(tuple, similar_groups(rows).collect())) == [(3, 1, 3), (5, 0, 5)]
 
 
+def test_long_texts_are_ruled_out_by_their_sketches(documents, monkeypatch):
+    """Long texts that are half alike are not compared in full; close ones are compared and linked."""
+    parts = [" ".join(f"s{i}x{k}" for k in range(1000)) for i in range(4)]
+    texts = [f"{a} {b}" for a, b in itertools.combinations(parts, 2)]
+    texts += [texts[0] + " and more", texts[1].replace("s0x70 ", "")]
+    compared = []
+
+    def sets_of(docs, ids, size, f=jaccard_join._sets_of):
+        compared.extend(r[0] for r in ids.collect())
+        return f(docs, ids, size)
+
+    monkeypatch.setattr(jaccard_join, "_sets_of", sets_of)
+    assert groups(similar_groups(documents(texts), 3, 80)) == {i: x[:2] for i, x in expected(texts, 3, 80).items()}
+    assert set(compared) == {0, 1, 6, 7}
+
+
 def test_links_are_counted_across_blocks(documents, monkeypatch):
     """A group cut into many blocks gives the same counts as one compared in a single task."""
     monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", 100)
