@@ -2,10 +2,12 @@
 
 import xml.etree.ElementTree as ET
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from listingflow.functions import markup
 from listingflow.functions.markup import html_to_xml
 from listingflow.operators import extract as X
 from listingflow.schema import PY_WHITESPACE
@@ -144,3 +146,26 @@ def test_strip_matches_python(spark, s):
     from listingflow.functions.text import py_strip
     got = spark.createDataFrame([(s,)], "s string").select(py_strip("s").alias("v")).first().v
     assert got == s.strip()
+
+
+# Made-up pages: plainly written ones, and some that only the full tokenizer reads.
+PAGES = [
+    '<!DOCTYPE html><html lang="en"><head><title>A &amp; B</title><script>var t = "</p>";</script></head>'
+    '<body class="x"><p>one<p>two<!-- note --> three<br/><img src="a&amp;b" alt="">&copy; 2026</body></html>',
+    '<ul><li>1<li><b Class="a" class="b">2</b></ul> tail &nbsp',
+    "<p class=bare>x</p>", "<a href='q'>x</a>", "<p", "a < b", "<script>never closed", "<![CDATA[x]]>y", "",
+]
+
+
+@pytest.mark.parametrize("page", PAGES)
+def test_plain_markup_gives_the_tokens_of_the_full_tokenizer(page):
+    plain, full = markup._Repair().run_plain(page), markup._Repair().run(page)
+    assert plain == (full if page in (*PAGES[:2], "") else None)
+    assert html_to_xml(page) == full
+
+
+def test_repair_holds_few_documents_at_a_time():
+    pages = ["<p>x", None] * 1000
+    out = list(markup._repair_udf.func(iter([pa.array(pages)])))
+    assert max(map(len, out)) <= 200
+    assert [x for part in out for x in part.to_pylist()] == ["<html><p>x</p></html>", None] * 1000
