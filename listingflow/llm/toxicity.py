@@ -33,6 +33,8 @@ TELLING = 9
 BEGINNINGS = (3, 4, 5, 6, 7)
 # Share of a text's words from which a word counts as frequent there.
 OFTEN = 0.01
+# Texts whose marks are turned into numbers at a time while a model is fitted.
+BLOCK_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -54,16 +56,24 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Logistic regression with a ridge penalty on all weights but the last."""
-    x = np.column_stack([x, np.ones(len(x))])
-    penalty = np.full(x.shape[1], ridge)
+def _blocks(held: np.ndarray, more: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Rows of the marks ``held``, the columns ``more`` and a column of ones, a few rows at a time."""
+    for first in range(0, len(held), BLOCK_ROWS):
+        at = slice(first, first + BLOCK_ROWS)
+        yield at, np.column_stack([held[at], more[at], np.ones(len(held[at]))])
+
+
+def _fit(held: np.ndarray, more: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Logistic regression on marks and further columns, with a ridge penalty on all weights but the last."""
+    penalty = np.full(held.shape[1] + more.shape[1] + 1, ridge)
     penalty[-1] = 1e-3
-    w = np.zeros(x.shape[1])
+    w = np.zeros(len(penalty))
     for _ in range(15):
-        p = _sigmoid(x @ w)
-        slope = x.T @ (p - y) + penalty * w
-        bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+        slope, bend = penalty * w, np.diag(penalty)
+        for at, x in _blocks(held, more):
+            p = _sigmoid(x @ w)
+            slope += x.T @ (p - y[at])
+            bend += (x * (p * (1 - p))[:, None]).T @ x
         step = np.linalg.solve(bend, slope)
         w -= step * min(1, 5 / (np.abs(step).max() + 1e-9))
         if np.abs(step).max() < 1e-4:
@@ -147,12 +157,13 @@ def train_chain(words: np.ndarray, telling: np.ndarray, held: np.ndarray, labels
     unseen = np.zeros((len(held), labels.shape[1] - 1))
     for f, use in enumerate(telling[1:]):
         out, x = fold == f, held[:, use]
+        p = np.zeros_like(unseen)
         for i, y in enumerate(labels.T[:-1]):
-            p = _sigmoid(np.column_stack([x, np.ones(len(x))]) @ _fit(x[~out], y[~out]))
-            unseen[out, i] = p[out]
-            x = np.column_stack([x, p])
+            w = _fit(x[~out], p[~out, :i], y[~out])
+            p[:, i] = np.concatenate([_sigmoid(block @ w) for _, block in _blocks(x, p[:, :i])])
+        unseen[out] = p[out]
     x = held[:, telling[0]]
-    return Chain(words[telling[0]], [_fit(np.column_stack([x, unseen[:, :i]]), y) for i, y in enumerate(labels.T)])
+    return Chain(words[telling[0]], [_fit(x, unseen[:, :i], y) for i, y in enumerate(labels.T)])
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +205,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING
         return Chain(np.zeros(0, dtype=np.uint64), [np.append(np.zeros(i), -10.0) for i in range(len(CATEGORIES))])
     rows.sort(key=lambda r: (r.doc_id, r.labels, bytes(r.held)))
     bits = np.array([np.frombuffer(r.held, dtype=np.uint8) for r in rows]).reshape(len(rows), -1)
-    held = np.unpackbits(bits, axis=1, count=len(words)).astype(float)
+    held = np.unpackbits(bits, axis=1, count=len(words)).astype(bool)
     return train_chain(words, telling, held, np.array([r.labels for r in rows], dtype=float), np.array([r.fold for r in rows]))
 
 

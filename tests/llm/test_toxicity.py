@@ -1,9 +1,12 @@
 """The chain on held-out documents and on odd input."""
 
 import os
+import tracemalloc
+
+import numpy as np
 
 from listingflow.llm.tables import table
-from listingflow.llm.toxicity import learn_toxicity, score_toxicity
+from listingflow.llm.toxicity import _fit, learn_toxicity, score_toxicity
 
 
 def test_held_out_accuracy(spark):
@@ -23,3 +26,14 @@ def test_no_labels_nulls_and_empty_tables(spark, documents, texts):
     found = score_toxicity(documents(texts), chain).collect()
     assert len(found) == len(texts) and not any(r.is_toxic for r in found)
     assert score_toxicity(documents([]), chain).count() == 0
+
+
+def test_fitting_holds_a_part_of_the_marks_as_numbers():
+    rng = np.random.default_rng(4)
+    held = rng.random((40_000, 60)) < 0.3
+    tracemalloc.start()
+    w = _fit(held, np.zeros((len(held), 0)), held[:, 0].astype(float))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert w[0] > 5 and abs(w[1:-1]).max() < 1
+    assert peak < held.size * 8 / 2
