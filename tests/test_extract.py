@@ -109,6 +109,30 @@ def test_select_html_first_and_every(spark):
     assert out[1].t is None and out[1].l == []
 
 
+# Made-up pages with nested matches, text parted by comments and elements, and empty values.
+NESTED = [
+    "<div class='a'>1<div class='a'>2<b>x</b>3<!-- c -->4</div>5<div>6<div class='a'>7</div></div>8</div>9",
+    "<div class='a'><i id='p'>1<i id=''>2</i>3</i><i>4</i></div><div class='a b'><i id='q'>5</i></div>",
+    "<div class='a'><ul><li class='on'>1<li><i id='n'>2</i></ul></div>", "<ul><li class='on'>1<li>2</ul>", "plain", "", None,
+]
+PATHS = ["//div[@class='a']/text()", "//div//i/text()", "//div/div/text()", "//div[@class='a']//i/@id", "//html/@lang",
+         "//li[@class='on']/following-sibling::li[1]/i/@id", "//li/text() | //i/text()", "/html/ul/li/text()"]
+
+
+def test_selectors_find_what_xpath_finds(spark):
+    every = {f"p{i}": path for i, path in enumerate(PATHS)}
+    found = X.select_html(pages(spark, NESTED), every=every)
+    xml = pages(spark, [html_to_xml(page) for page in NESTED])
+    assert found.orderBy("page_id").drop("html").collect() == X.select_html(
+        xml, every=every, well_formed=True).orderBy("page_id").drop("html").collect()
+    assert found.filter("page_id = 0").first().p0 == ["1", "2", "3", "4", "5", "7", "8"]
+
+
+def test_record_selectors_share_one_parse(spark):
+    records = X.extract_listings(pages(spark, [PAGES[0]]))
+    assert "xpath" not in records._jdf.queryExecution().executedPlan().toString()
+
+
 def test_strip_fields_keeps_title_and_price(spark):
     df = spark.createDataFrame([(" T ", " 1 ", " Kia ", None, " Giza ")],
                                "Title string, Price string, Make string, City string, Link string")
