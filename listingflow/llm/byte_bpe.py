@@ -23,6 +23,8 @@ from listingflow.llm.tables import table
 from listingflow.llm.vocabulary import ranks, read_file, vocabulary_file
 
 BLOCK_BYTES = 8 << 20
+# Text split at a time; the arrays for it take about 80 bytes a character.
+SPLIT_BYTES = 1 << 18
 # Words travel in as many bundles per block as this many bits of their hash can name.
 BUNDLE_BITS = 9
 # Words whose ids one task remembers at a time.
@@ -99,8 +101,9 @@ class _Block:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    """Blocks one by one; who takes them lets go of each before the next, so that one is in memory."""
     block = _Block()
-    for piece in pieces(batches):
+    for piece in pieces(batches, limit=SPLIT_BYTES):
         block.add(piece)
         if block.size >= BLOCK_BYTES:
             yield block
@@ -120,6 +123,7 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = b"".join(words)
             sizes = np.fromiter(map(len, words), dtype="<u4", count=len(words))
             yield _row(name, number, _join([_pack(sizes), _pack(np.frombuffer(text, dtype=np.uint8))]))
+        del block
 
 
 def _list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +131,7 @@ def _list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         docs, sizes, order = (np.concatenate(x) for x in (block.docs, block.sizes, block.order))
         yield _row(block.name(), -1, _join([
             _pack(docs.astype("<i8")), _pack(sizes.astype("<i8")), _pack(order.astype("<u4")), _pack(block.bundles())]))
+        del block
 
 
 def _encode(vocabulary: bytes, pattern: str = r"(?s).+"):

@@ -28,6 +28,8 @@ COUNT_BITS = 16
 WANTED_BITS = 25
 # Grams in a block of sets that one task compares with another block.
 BLOCK_GRAMS = 1 << 19
+# Text made into gram sets at a time, so that the arrays for it stay small.
+SET_BYTES = 1 << 18
 _CELLS = 256
 _SKETCH = ["p0", "p1", "p2", "p3"]
 _KEY = ["n", "own", *_SKETCH]
@@ -56,7 +58,7 @@ def gram_sets(column, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _count(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=SET_BYTES):
             _, grams = gram_sets(piece.column("text"), size)
             total += np.bincount((grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
@@ -65,7 +67,7 @@ def _count(size: int):
 
 def _describe(size: int, percent: int, frequency: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=SET_BYTES):
             rows = piece.num_rows
             row, grams = gram_sets(piece.column("text"), size)
             n = np.bincount(row, minlength=rows)
@@ -142,7 +144,7 @@ def _sets(size: int, wanted: np.ndarray):
             yield from found(batch.filter(pa.array(among[cells.astype(np.int64)])))
 
     def found(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for piece in pieces([batch]):
+        for piece in pieces([batch], limit=SET_BYTES):
             row, grams = gram_sets(piece.column("text"), size)
             bounds = np.append(0, np.cumsum(np.bincount(row, minlength=piece.num_rows)))
             yield pa.RecordBatch.from_arrays(

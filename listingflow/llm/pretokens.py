@@ -24,7 +24,8 @@ _SPACE, _LETTER, _NUMBER, _OTHER, _END = range(5)
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     kind = np.full(0x110000, _OTHER, dtype=np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    # Made from an array: a million single characters would take 80 MB.
+    every = np.append(np.arange(0xD800), np.arange(0xE000, 0x110000)).astype("<u4").tobytes().decode("utf-32-le")
     for value, pattern in ((_SPACE, r"\p{White_Space}+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
         for m in regex.finditer(pattern, every):
             low, high = ord(every[m.start()]), ord(every[m.end() - 1])

@@ -3,14 +3,19 @@
 import hashlib
 import json
 import random
+import tracemalloc
+import weakref
 import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from listingflow.llm import byte_bpe as blocks
+from listingflow.llm import pretokens
 from listingflow.llm.byte_bpe import byte_bpe, decode_ids, encode_and_decode, encode_documents
 from listingflow.llm.token_files import read_token_ids, token_index, write_token_ids
 from listingflow.llm.vocabulary import ranks, read_file, vocabulary_file
@@ -104,3 +109,29 @@ def test_empty_table(spark, documents, tmp_path):
     assert count_word_pieces(documents([])).count() == 0
     write_token_ids(documents([]), f"{tmp_path}/none")
     assert token_index(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_classes_of_characters_take_little_memory():
+    tracemalloc.start()
+    try:
+        pretokens._classes.__wrapped__()
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("step", [blocks._list_words, blocks._list_positions])
+def test_one_block_of_words_is_in_memory_at_a_time(monkeypatch, step):
+    alive, most = weakref.WeakSet(), []
+
+    class Watched(blocks._Block):
+        def add(self, piece):
+            alive.add(self)
+            most.append(len(alive))
+            super().add(piece)
+
+    monkeypatch.setattr(blocks, "_Block", Watched)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 100)
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(3)), "text": ["some words " * 20] * 3})
+    assert sum(batch.num_rows for batch in step(iter([rows] * 4)))
+    assert len(most) == 4 and max(most) == 1
