@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from listingflow.operators.extract import DetailSelectors, Site, extract_listings
 from listingflow.operators.links import records_by_run
@@ -76,6 +77,24 @@ def test_feeds_are_appended_in_the_order_of_run_starts(spark, tmp_path):
     assert [r.Title for r in read_listings_csv(spark, f"{tmp_path}/feeds/other/all.csv").collect()] == ["c of 3"] * 2
 
 
+def test_records_are_stored_in_the_order_of_their_feeds(spark, sf01, monkeypatch):
+    # Records made up for the test: six feeds, each with rows all over the table.
+    found = spark.range(600, numPartitions=4).select(
+        F.col("id").alias("run_id"), F.format_string("feeds/%d/all.csv", F.col("id") % 6).alias("feed_uri"),
+        F.lit(T0).alias("started_at"), *[F.col("id").cast("string").alias(f) for f in FIELDS])
+    stored = []
+    monkeypatch.setattr(C.L, "records_by_run", lambda pages, runs: found)
+    monkeypatch.setattr(C, "write_run_feeds", lambda records, folder: stored.append(records))
+    assert C.replay_runs_to_named_feeds(spark, sf01).count() == 600
+    files = defaultdict(list)
+    for file, feed in stored[0].select("_metadata.file_path", "feed_uri").collect():
+        files[file].append(feed)
+    assert all(feeds == sorted(feeds) for feeds in files.values())
+    # A feed may go on in the next file, but no file lies within another's range.
+    ranges = sorted((feeds[0], feeds[-1]) for feeds in files.values())
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_default_site_equals_the_crawl_and_arabic_labels_fill_fields(spark, odd):
     plain_site, both = (f(spark, odd).collect() for f in (C.crawl_to_feed, C.bilingual_site_to_feed))
     assert {r.Link for r in plain_site} == {r.Link for r in both}
