@@ -193,3 +193,11 @@ def test_repair_holds_few_documents_at_a_time():
     out = list(markup._repair_udf.func(iter([pa.array(pages)])))
     assert max(map(len, out)) <= 200
     assert [x for part in out for x in part.to_pylist()] == ["<html><p>x</p></html>", None] * 1000
+
+
+def test_long_tags_are_not_kept_in_memory():
+    parser = markup._Repair()
+    picture = f'<img src="data:{"A" * 100_000}">'
+    for end in range(20):
+        assert parser.run_plain(f'<div class="a>b">{picture}<i id="{end}">x</i></div>').count("<i id=") == 1
+    assert sum(map(len, parser.known)) < 1000
